@@ -141,12 +141,26 @@ def restaurant_sentiment(bronze: DataFrame, lexicon: DataFrame) -> DataFrame:
     lists with no cleaned review, and malformed lists, give none.  Name is cut
     to 300 and address to 500 characters, untrimmed; NULL stays NULL.
     """
-    per_list = list_sentiment(scored_list_reviews(bronze, lexicon))
-    joined = restaurant_lists(bronze).join(per_list, "list_id")
+    return sentiment_of_lists(restaurant_lists(bronze), list_texts(bronze), lexicon).select(*SENTIMENT_COLUMNS)
+
+
+SENTIMENT_COLUMNS = ["name", "address", "sentiment_compound", "n_reviews_scored", "pct_positive"]
+
+
+def sentiment_of_lists(lists: DataFrame, texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Sentiment rows for the given restaurant lists (``restaurant_lists``
+    rows) whose texts are in ``texts`` (``list_id``, ``reviews_list``); keeps
+    the restaurant key and ``list_id`` beside the output columns."""
+    reviews = clean_reviews(explode_reviews(texts))
+    per_list = list_sentiment(score_texts(reviews, lexicon, ["list_id", "pos"]))
+    joined = lists.join(per_list, "list_id")
     return joined.select(
         C.cut("name", C.NAME_WIDTH).alias("name"),
         C.cut("address", C.ADDRESS_WIDTH).alias("address"),
         *_sentiment_figures(F.col("_n"), F.col("_total"), F.col("_positive")),
+        "name_key",
+        "address_key",
+        "list_id",
     )
 
 

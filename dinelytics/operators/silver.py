@@ -69,12 +69,13 @@ def restaurant_key(name: Column | str, address: Column | str) -> list[Column]:
     return [C.match_key(name).alias("name_key"), C.match_key(address).alias("address_key")]
 
 
-def silver_listings(bronze: DataFrame) -> DataFrame:
+def silver_listings(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The listing fact table: one typed row per named bronze row.
 
     Rows whose name is NULL or blank are dropped; repeated rows stay, so
     listing counts keep every delivered record.  Text columns are trimmed and
     cut to their widths; rating, cost and the yes/no flags are parsed.
+    Columns named in ``keep`` are carried through after the others.
     """
     named = drop_blank(bronze, "name")
     return named.select(
@@ -88,6 +89,7 @@ def silver_listings(bronze: DataFrame) -> DataFrame:
         C.yes_no_flag("online_order").alias("has_online_order"),
         C.yes_no_flag("book_table").alias("has_table_booking"),
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
+        *keep,
     )
 
 

@@ -61,16 +61,26 @@ class Layers:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        return self.register(layer, name)
-
-    def register(self, layer: str, name: str) -> DataFrame:
-        """(Re-)register the files at a table's folder as the table."""
+        return self.register(layer, name, partitioned=bool(partition_by))
+
+    def _drop(self, layer: str, name: str) -> None:
+        """Drop a table or view of that name, whichever it is."""
+        if not self.exists(layer, name):
+            return
+        kind = self.spark.catalog.getTable(f"{layer}.{name}").tableType
+        what = "VIEW" if kind == "VIEW" else "TABLE"
+        self.spark.sql(f"DROP {what} IF EXISTS {self.qualified(layer, name)}")
+
+    def register(self, layer: str, name: str, partitioned: bool = False) -> DataFrame:
+        """(Re-)register the files at a table's folder as the table; a
+        partitioned folder has its partitions recovered from the layout."""
         self.ensure_layer(layer)
+        self._drop(layer, name)
         qualified = self.qualified(layer, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"DROP VIEW IF EXISTS {qualified}")
         location = self.path(layer, name).replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+        if partitioned:
+            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         return self.table(layer, name)
 
     def rebuild(self, sql: str, layer: str, name: str) -> DataFrame:
@@ -81,7 +91,8 @@ class Layers:
         """Publish a query as a view, re-evaluated on every read."""
         self.ensure_layer(layer)
         qualified = self.qualified(layer, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if self.exists(layer, name) and self.spark.catalog.getTable(f"{layer}.{name}").tableType != "VIEW":
+            self._drop(layer, name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {sql}")
         return self.table(layer, name)
 
