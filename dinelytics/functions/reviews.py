@@ -17,6 +17,7 @@ three steps made only of regular expressions and ``from_json``:
    and the text is decoded by ``from_json`` (``\\n``, ``\\t``, ``\\'``,
    ``\\"``, ``\\\\``, ``\\xNN``, ``\\uNNNN``).
 
+Every escape Python's ``repr`` writes is decoded, ``\\UXXXXXXXX`` included.
 Containers may nest two levels below the list (enough for tuples of tuples);
 deeper nesting is treated as malformed.  String prefixes other than ``u`` and
 implicit concatenation of adjacent literals are not accepted.
@@ -97,11 +98,30 @@ def decode_string_literal(literal: Column | str) -> Column:
     body = F.regexp_replace(body, r"\\\\", r"\\u005c")
     body = F.regexp_replace(body, r"\\\r?\n", "")
     body = F.regexp_replace(body, r"\\x", r"\\u00")
+    body = F.when(body.contains("\\U"), _astral_escapes_to_utf16(body)).otherwise(body)
     body = F.regexp_replace(body, r'(?<!\\)"', r'\\"')
     decoded = F.from_json(F.concat(F.lit('["'), body, F.lit('"]')), ArrayType(StringType()), _JSON_OPTIONS)
     return F.get(decoded, 0)
 
 
+def _astral_escapes_to_utf16(body: Column) -> Column:
+    """Rewrite each ``\\UXXXXXXXX`` escape as the ``\\uXXXX`` escape(s) of its
+    UTF-16 form (a surrogate pair above U+FFFF), which JSON can decode."""
+    pieces = F.split(body, r"(?=\\U[0-9a-fA-F]{8})|(?<=\\U[0-9a-fA-F]{8})")
+
+    def as_escape(v: Column) -> Column:
+        return F.concat(F.lit("\\u"), F.lpad(F.hex(v), 4, "0"))
+
+    def convert(p: Column) -> Column:
+        cp = F.conv(F.substring(p, 3, 8), 16, 10).cast("long")
+        high = F.lit(0xD800) + F.shiftright(cp - F.lit(0x10000), 10)
+        low = F.lit(0xDC00) + ((cp - F.lit(0x10000)) % F.lit(1024))
+        utf16 = F.when(cp > 0xFFFF, F.concat(as_escape(high), as_escape(low))).otherwise(as_escape(cp))
+        return F.when(p.rlike(r"^\\U[0-9a-fA-F]{8}$"), utf16).otherwise(p)
+
+    return F.array_join(F.transform(pieces, convert), "")
+
+
 def review_of_item(item: Column | str) -> Column:
     """The review text of one top-level item: the decoded second element of a
     tuple whose second element is a string; NULL for any other item."""
