@@ -117,6 +117,8 @@ def csv_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(paths)
     )
     renamed = rename_columns(raw)
