@@ -125,8 +125,8 @@ def randomness(value: Column, model: list[float]) -> Column:
     return total / (F.length(value) - 1)
 
 
-def find_secrets(docs: DataFrame, model: list[float], text: str = "text", least: float = 1.6) -> DataFrame:
-    """Add ``secrets``, the spans (``start``, ``kind`` as a place in ``KINDS``,
+def find_secrets(docs: DataFrame, model: list[float], text: str = "text", least: float = 1.6, spans: str = "secrets") -> DataFrame:
+    """Add ``spans``, the places (``start``, ``kind`` as a place in ``KINDS``,
     exclusive ``end``; in code points) of all secrets by start, then kind.
 
     Beside those of known form, these are the strings of 20 or more characters,
@@ -140,7 +140,7 @@ def find_secrets(docs: DataFrame, model: list[float], text: str = "text", least:
         apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
         return F.sort_array(F.concat(known, F.filter(F.filter(_matches(whole, "random", CANDIDATE), apart), likely)))
 
-    return docs.withColumn("secrets", let(known_secrets(whole), with_random))
+    return docs.withColumn(spans, let(known_secrets(whole), with_random))
 
 
 def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
@@ -159,6 +159,14 @@ def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
     return F.when(F.size(secrets) > 0, cleaned).otherwise(text)
 
 
+def remove_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with a mark in the place of every secret in ``text``, and
+    ``n_chars`` counted anew; all rows stay."""
+    found = find_secrets(docs.select("*", F.col("text").alias("_text")), learn_characters(labelled_strings(docs)), "_text", spans="_secrets")
+    cleaned = found.withColumn("text", redact(F.col("_text"), F.col("_secrets")))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
 def listed(secrets: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     kinds = F.array(*map(F.lit, KINDS))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,20 +14,31 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, store it in the shared checkpoint folder and go on
-    from there, so that a lost executor costs a re-read, not a re-run.
-
-    The folder is the session's ``spark.checkpoint.dir``; only a session
-    without one (a single machine) gets a temporary folder.
-    """
-    context = df.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``, which all executors share; only
+    a session without one (a single machine) gets a temporary folder."""
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         folder = context.getConf().get("spark.checkpoint.dir")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, store it in the shared folder and go on from there,
+    so that a lost executor costs a re-read, not a re-run."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to a new place in the shared folder, and read it
+    from there."""
+    path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def model_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder`` (default: TOKENIZER_DIR)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -102,7 +102,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 20_000, per_task: int =
     return np.mean([np.frombuffer(r.weights) for r in found] or [np.zeros(BUCKETS)], axis=0)
 
 
-def score_toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text", score: str = "score") -> DataFrame:
     """Add ``score``, from 0 to 1, to every document.  Null and empty texts get
     the score that the constant alone gives."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)  # 2 MB, whatever the data
@@ -120,7 +120,13 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text") ->
             totals = [model[0] + sum(model[f] for f in sorted(x)) for x in found]
             yield pd.Series(1 / (1 + np.exp(-np.clip(totals, -30, 30))))
 
-    return docs.withColumn("score", scored(text))
+    return docs.withColumn(score, scored(text))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
+    """``docs`` without those whose toxicity is ``least`` or more."""
+    scored = score_toxicity(docs, fit(docs, labels), score="_toxicity")
+    return scored.where(F.col("_toxicity") < least).drop("_toxicity")
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
