@@ -96,10 +96,10 @@ def clean_reviews(reviews: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 def score_reviews(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add each cleaned review's compound score in [-1, 1] as ``compound``
     (``decimal(5,4)``, so sums are exact and independent of row order).
-    Reviews are identified by ``list_id`` and ``pos``; the scores join back
-    on them."""
+    Reviews are identified by ``list_id`` and ``pos``; each is scored once,
+    however many restaurants share its list, and the scores join back."""
     keys = ["list_id", "pos"]
-    return reviews.join(score_texts(reviews, lexicon, keys), keys)
+    return reviews.join(score_texts(reviews.dropDuplicates(keys), lexicon, keys), keys)
 
 
 def scored_list_reviews(bronze: DataFrame, lexicon: DataFrame, with_text_id: bool = False) -> DataFrame:

@@ -1,14 +1,15 @@
 """Layered tables: ``bronze``, ``silver`` and ``gold`` schemas in the session
 catalog, each table stored as Parquet under one root folder.
 
-Tables are external (``USING parquet LOCATION``), so a rebuild replaces the
-files and re-registers the table, and a new session can re-attach to what an
-earlier one wrote.  The root defaults to the session's warehouse folder, which
+Tables are external (``USING parquet LOCATION``).  A rebuild writes a new
+version beside the old ones and then switches the table to it, so a query that
+still reads the old version goes on undisturbed.  The root defaults to the session's warehouse folder, which
 on a cluster is shared storage.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,13 @@ class Layers:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{layer}.{name}")
 
+    def holds(self, layer: str, name: str) -> bool:
+        """Whether this store, not another of the session, has the table."""
+        if not self.exists(layer, name):
+            return False
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").where("col_name = 'Location'").first()
+        return described is not None and f"{self.path(layer, name)}/".split(":")[-1].lstrip("/") in described.data_type
+
     def table(self, layer: str, name: str) -> DataFrame:
         """A stored table or view."""
         return self.spark.table(self.qualified(layer, name))
@@ -50,18 +58,16 @@ class Layers:
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace a table with ``df`` and return the stored table.
 
-        The files are rewritten in place and the table is dropped and
-        re-registered, so a schema change is picked up and a rerun gives the
-        same table.  Spark refuses to overwrite a folder the plan itself reads,
-        so a merge into a table must materialise its input first.
+        The new version has a folder of its own, so ``df`` may read the table
+        it replaces, and a schema change is picked up.
         """
         self.ensure_layer(layer)
-        path = self.path(layer, name)
-        writer = df.write.mode("overwrite").format("parquet")
+        location = f"{self.path(layer, name)}/{uuid.uuid4()}"
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        return self.register(layer, name, partitioned=bool(partition_by))
+        writer.save(location)
+        return self.register(layer, name, location, partitioned=bool(partition_by))
 
     def _drop(self, layer: str, name: str) -> None:
         """Drop a table or view of that name, whichever it is."""
@@ -71,13 +77,13 @@ class Layers:
         what = "VIEW" if kind == "VIEW" else "TABLE"
         self.spark.sql(f"DROP {what} IF EXISTS {self.qualified(layer, name)}")
 
-    def register(self, layer: str, name: str, partitioned: bool = False) -> DataFrame:
-        """(Re-)register the files at a table's folder as the table; a
-        partitioned folder has its partitions recovered from the layout."""
+    def register(self, layer: str, name: str, location: str, partitioned: bool = False) -> DataFrame:
+        """(Re-)register the files of a folder as the table; a partitioned
+        folder has its partitions recovered from the layout."""
         self.ensure_layer(layer)
         self._drop(layer, name)
         qualified = self.qualified(layer, name)
-        location = self.path(layer, name).replace("'", "\\'")
+        location = location.replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
         if partitioned:
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
