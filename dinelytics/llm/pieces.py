@@ -26,7 +26,7 @@ import sentencepiece
 SPACE = "▁"  # stands for a space within pieces
 UNITS = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
 #: Words remembered per Python worker; when full, the memory starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 BROKEN = {0xDC00 + byte: 0xFFFD for byte in range(128, 256)}
 LAST = operator.itemgetter(-1)
 

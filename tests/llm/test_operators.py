@@ -139,11 +139,12 @@ def test_fingerprints_add_up(spark):
 def test_random_strings_are_told_from_names(spark):
     # made-up keys and names
     keys = ["".join(DRAW.choices(secret_scan.CHARACTERS, k=40)) for _ in range(200)]
-    samples = spark.createDataFrame([*((k, True) for k in keys), *((w + v, False) for w, v in zip(WORDS, WORDS[1:]))], "value string, random boolean")
+    parts = "get user name order count value index http client query jump size box max level forward".split()
+    samples = spark.createDataFrame([*((k, True) for k in keys), *((a + b.title() + c, False) for a in parts for b in parts for c in parts)], "value string, random boolean")
     model = secret_scan.learn_characters(samples)
-    texts = spark.createDataFrame([("see " + "".join(WORDS[:5]) + " and Zx9Qw8Lk2Jh4Gf6Ds1Ap3Oi5",)], "text string")
+    texts = spark.createDataFrame([("see getUserNameForwardIndexValue and Zx9Qw8Lk2Jh4Gf6Ds1Ap3Oi5 or not",)], "text string")
     spans = secret_scan.find_secrets(texts, model).first().secrets
-    assert [(s.start, s.end) for s in spans] == [(34, 58)]
+    assert [(s.start, s.end) for s in spans] == [(38, 62)]
 
 
 def test_classifiers_learn(spark):
