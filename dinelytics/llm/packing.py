@@ -8,6 +8,7 @@ Several islands evolve packings of the same pieces and pass on their elite.
 
 from __future__ import annotations
 
+import functools
 import os
 import random
 import zlib
@@ -32,6 +33,13 @@ PIECES, ISLANDS, LOOSE = 4000, 2, 0.05
 Sequence = tuple[int, tuple[int, ...]]  # tokens, places of its pieces
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """The encoder and the ids of words it has met, kept by a Python process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(tokenizer), {}
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, size: int, end: int, text: str = "text") -> DataFrame:
     """Pieces of at most ``size`` tokens of every document, in its order.
 
@@ -41,8 +49,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end: int, text: st
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)  # the tokenizer's file
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, known = Tokenizer.from_str(shared.value), {}
+        encoder, known = _encoder(shared.value)
         last = end.to_bytes(4, "little")
         for batch in batches:
             rows = []

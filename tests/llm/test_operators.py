@@ -143,7 +143,7 @@ def test_random_strings_are_told_from_names(spark):
     samples = spark.createDataFrame([*((k, True) for k in keys), *((a + b.title() + c, False) for a in parts for b in parts for c in parts)], "value string, random boolean")
     model = secret_scan.learn_characters(samples)
     texts = spark.createDataFrame([("see getUserNameForwardIndexValue and Zx9Qw8Lk2Jh4Gf6Ds1Ap3Oi5 or not",)], "text string")
-    spans = secret_scan.find_secrets(texts, model).first().secrets
+    spans = secret_scan.find_secrets(texts, model, least=0.5).first().secrets
     assert [(s.start, s.end) for s in spans] == [(38, 62)]
 
 
