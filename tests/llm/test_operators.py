@@ -142,9 +142,10 @@ def test_random_strings_are_told_from_names(spark):
     parts = "get user name order count value index http client query jump size box max level forward".split()
     samples = spark.createDataFrame([*((k, True) for k in keys), *((a + b.title() + c, False) for a in parts for b in parts for c in parts)], "value string, random boolean")
     model = secret_scan.learn_characters(samples)
-    texts = spark.createDataFrame([("see getUserNameForwardIndexValue and Zx9Qw8Lk2Jh4Gf6Ds1Ap3Oi5 or not",)], "text string")
+    text = "see getUserNameForwardIndexValue and Zx9Qw8Lk2Jh4Gf6Ds1Ap3Oi5 or not"
+    texts, at = spark.createDataFrame([(text,)], "text string"), text.index("Zx9")
     spans = secret_scan.find_secrets(texts, model, least=0.5).first().secrets
-    assert [(s.start, s.end) for s in spans] == [(38, 62)]
+    assert [(s.start, s.end) for s in spans] == [(at, at + 24)]
 
 
 def test_classifiers_learn(spark):
