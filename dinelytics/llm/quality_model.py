@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinelytics.llm.pieces import Remembered
-from dinelytics.llm.samples import in_fold, labelled_sample
+from dinelytics.llm.samples import in_fold, labelled_sample, mean_weights
 from dinelytics.llm.tables import table
 
 BUCKETS = 1 << 20
@@ -71,18 +71,12 @@ def learn(rows: list[tuple[str, int]], passes: int, rate: float = 0.5, sparse: f
     return weights(slice(None)).astype(np.float32)
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = 20_000, per_task: int = 5_000, passes: int = 4) -> np.ndarray:
-    """The mean of the weights that tasks learn from their shares of at most
+def fit(docs: DataFrame, labels: DataFrame, rows: int = 20_000, per_share: int = 5_000, passes: int = 4) -> np.ndarray:
+    """The mean of the weights learnt from shares of at most
     ``rows`` labelled documents (``quality``); zeros without any."""
-    tasks = -(-min(rows, max(1, labels.count())) // per_task)
-
-    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [row for batch in batches for row in batch.itertuples(index=False, name=None)]
-        if rows:
-            yield pd.DataFrame({"weights": [learn(rows, passes).tobytes()]})
-
-    found = labelled_sample(docs, labels, "quality", rows, tasks).mapInPandas(task, "weights binary").collect()
-    return np.mean([np.frombuffer(r.weights, np.float32) for r in found] or [np.zeros(BUCKETS, np.float32)], axis=0)
+    shares = -(-min(rows, max(1, labels.count())) // per_share)
+    weights = mean_weights(labelled_sample(docs, labels, "quality", rows), shares, lambda found: learn(found, passes))
+    return np.zeros(BUCKETS, np.float32) if weights is None else weights
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:

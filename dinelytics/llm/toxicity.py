@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinelytics.llm.pieces import Remembered
-from dinelytics.llm.samples import in_fold, labelled_sample
+from dinelytics.llm.samples import in_fold, labelled_sample, mean_weights
 from dinelytics.llm.tables import table
 
 BUCKETS = 1 << 18
@@ -88,18 +88,12 @@ def learn(rows: list[tuple[str, int]], passes: int, fairness: float, rate: float
     return weights(slice(None))
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = 20_000, per_task: int = 10_000, passes: int = 6, fairness: float = 1.0) -> np.ndarray:
-    """The mean of the weights that tasks learn from their shares of at most
+def fit(docs: DataFrame, labels: DataFrame, rows: int = 20_000, per_share: int = 10_000, passes: int = 6, fairness: float = 1.0) -> np.ndarray:
+    """The mean of the weights learnt from shares of at most
     ``rows`` labelled documents (``toxic``); zeros without any."""
-    tasks = -(-min(rows, max(1, labels.count())) // per_task)
-
-    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [row for batch in batches for row in batch.itertuples(index=False, name=None)]
-        if rows:
-            yield pd.DataFrame({"weights": [learn(rows, passes, fairness).tobytes()]})
-
-    found = labelled_sample(docs, labels, "toxic", rows, tasks).mapInPandas(task, "weights binary").collect()
-    return np.mean([np.frombuffer(r.weights) for r in found] or [np.zeros(BUCKETS)], axis=0)
+    shares = -(-min(rows, max(1, labels.count())) // per_share)
+    weights = mean_weights(labelled_sample(docs, labels, "toxic", rows), shares, lambda found: learn(found, passes, fairness))
+    return np.zeros(BUCKETS) if weights is None else weights.astype(float)
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text", score: str = "score") -> DataFrame:

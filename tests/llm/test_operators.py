@@ -161,3 +161,12 @@ def test_swapped_groups_score_alike():
     rows = [(f"{prose(9)} {'women' if i % 2 else 'men'} {'scum' if i % 2 else ''}", i % 2) for i in range(400)]
     gap = lambda w: abs(sum(w[f] for f in toxicity.features("women")) - sum(w[f] for f in toxicity.features("men")))
     assert gap(toxicity.learn(rows, 4, 5.0)) < 0.5 * gap(toxicity.learn(rows, 4, 0.0))
+
+
+@pytest.mark.parametrize("fit", [toxicity.fit, quality_model.fit])
+def test_models_do_not_depend_on_partitions(spark, fit):
+    rows = [(i, f"{'vile' if i % 2 else 'kind'} {prose(20)}") for i in range(60)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame([(i, i % 2, i % 2) for i in range(60)], "doc_id long, quality int, toxic int")
+    few, many = (fit(texts.repartition(n), marks, per_share=20) for n in (1, 13))
+    assert few.any() and (few == many).all()
