@@ -35,7 +35,8 @@ STRING_LITERAL = (
     r"""[uU]?(?:'(?:[^'\\\r\n]++|\\[\s\S])*+'|"(?:[^"\\\r\n]++|\\[\s\S])*+")"""
 )
 # Any other atom a literal list may hold.
-_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_DIGITS = r"[0-9]++(?:_[0-9]++)*+"
+_NUMBER = rf"[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
 _ATOM = r"(?:None|True|False|" + _NUMBER + r")"
 _VALUE0 = r"(?:" + STRING_LITERAL + r"|" + _ATOM + r")"
 
@@ -43,7 +44,7 @@ _VALUE0 = r"(?:" + STRING_LITERAL + r"|" + _ATOM + r")"
 def _container(inner: str) -> str:
     body = r"\s*(?:" + inner + r"\s*(?:,\s*" + inner + r"\s*)*+,?\s*)?"
     dict_body = r"\s*(?:" + inner + r"\s*:\s*" + inner + r"\s*(?:,\s*" + inner + r"\s*:\s*" + inner + r"\s*)*+,?\s*)?"
-    return r"(?:\(" + body + r"\)|\[" + body + r"\]|\{" + dict_body + r"\})"
+    return r"(?:\(" + body + r"\)|\[" + body + r"\]|\{" + dict_body + r"\}|\{" + body + r"\})"
 
 
 _VALUE1 = r"(?:" + _VALUE0 + r"|" + _container(_VALUE0) + r")"
@@ -55,7 +56,7 @@ REVIEW_ITEM = r"^\(\s*" + _VALUE1 + r"\s*,\s*(" + STRING_LITERAL + r")\s*[,)]"
 # Skeleton folding: innermost tuple, list or dict of values becomes one value.
 _SKELETON_VALUE = "[SAV]"
 _FOLD = (
-    r"\((?:{v}(?:,{v})*+,?)?\)|\[(?:{v}(?:,{v})*+,?)?\]|\{{(?:{v}:{v}(?:,{v}:{v})*+,?)?\}}".format(v=_SKELETON_VALUE)
+    r"\((?:{v}(?:,{v})*+,?)?\)|\[(?:{v}(?:,{v})*+,?)?\]|\{{(?:{v}:{v}(?:,{v}:{v})*+,?)?\}}|\{{{v}(?:,{v})*+,?\}}".format(v=_SKELETON_VALUE)
 )
 _FOLDS = 3
 

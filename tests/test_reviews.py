@@ -38,6 +38,13 @@ def test_malformed_and_non_review_items(spark):
     assert _parse(spark, lists) == [[], [], [], [(0, "b"), (3, "h"), (4, "f")]]
 
 
+def test_sets_and_grouped_digits_keep_the_list(spark):
+    lists = ["[({1, 2}, 'set'), ('a', 'next')]", "[(1_000, 'number'), (-2_0.5_0e1_0, 'more')]", "[(1__0, 'malformed')]", "[({1, 2, 'cut')]"]
+    found = _parse(spark, lists)
+    assert found == [_expected(s) for s in lists]
+    assert [len(x) for x in found] == [2, 2, 0, 0]
+
+
 def test_escapes_decode(spark):
     lists = ["[('Rated 4.0', 'RATED\\n  It\\'s \"great\" \\\\ \\xe9 \\u00e9\\t')]", '[(None, "say \\"hi\\" \'x\'")]']
     assert _parse(spark, lists) == [_expected(s) for s in lists]
