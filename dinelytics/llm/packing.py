@@ -29,6 +29,9 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Pieces that one island packs, islands that pack the same pieces, and the
 #: share of sequences, the emptiest, whose pieces go on to the next round.
 PIECES, ISLANDS, LOOSE = 4000, 2, 0.05
+#: Sequences that the pieces of a group fill on average, at the least.  A group
+#: settles all but its emptiest, so each round leaves a third of the tokens at most.
+FILLED = 4
 
 Sequence = tuple[int, tuple[int, ...]]  # tokens, places of its pieces
 
@@ -170,15 +173,16 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     Pieces are dealt out evenly, whatever their keys.  After two epochs with a
     migration between them, each group's best packing stands, but for its
     emptiest sequences: their pieces are packed anew in fewer groups, until
-    one group has them all.
+    one group has them all.  Where pieces are tiny, groups have more of them.
     """
     columns = pieces.columns
     full = pieces.where(F.col("length") == size).withColumns(
         {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
     )
     packed, rest, turn = [full], pieces.where(F.col("length") < size), 0
-    while count := rest.count():
-        groups = -(-count // PIECES)
+    measure = (F.count(F.lit(1)), F.sum("length"))
+    while (left := rest.agg(*measure).first())[0]:
+        groups = max(1, min(-(-left[0] // PIECES), left[1] // (FILLED * size)))
         dealt = rest.withColumn("place", F.monotonically_increasing_id()).withColumn("part", F.col("place") % groups)
         dealt = dealt.withColumn("island", F.explode(F.array(*map(F.lit, range(ISLANDS)))))
         dealt = dealt.withColumns({"host": F.col("island"), "bin": F.lit(None).cast("long"), "offset": F.lit(0).cast("long"), "sequences": F.lit(0).cast("long")})

@@ -111,6 +111,14 @@ def test_packing_is_whole_and_tight(spark):
     assert max(ends.values()) <= 100 and len(ends) <= 1.02 * sum(lengths) / 100
 
 
+@pytest.mark.parametrize(("empty", "most"), [(4500, 2), (30_000, 8)])
+def test_many_empty_texts_are_packed(spark, empty, most):
+    texts = spark.range(empty).selectExpr("id AS doc_id", "if(id % 2 = 0, '', null) AS text")
+    rows = packing.pack_documents(texts, Path(model_file(packing.WORDS)).read_text()).collect()
+    assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows) == empty
+    assert max(r.offset for r in rows) < 4096 and len({r.sequence_id for r in rows}) <= most
+
+
 def test_aliases_of_blocked_pages_are_blocked(spark):
     rows = [
         (1, "http://a.com/de/1", ""),
