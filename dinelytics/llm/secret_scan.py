@@ -32,6 +32,23 @@ KINDS = [*FORMS, "random"]
 CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_]{7,}"
+#: Values of the assign form that look drawn at random: long, with digits apart.
+DRAWN = "^(?=.*[0-9][^0-9]+[0-9])[A-Za-z0-9+/=]{16,}$"
+_LOWER, _UPPER, _DIGITS = string.ascii_lowercase, string.ascii_uppercase, string.digits
+#: What keys are drawn from, whether or not a corpus has keys of each kind.
+ALPHABETS = [
+    _DIGITS + "abcdef",
+    _DIGITS + "ABCDEF",
+    _DIGITS + _LOWER,
+    _DIGITS + _UPPER,
+    _DIGITS + string.ascii_letters,
+    _DIGITS + string.ascii_letters + "+/",
+    _DIGITS + string.ascii_letters + "-_",
+]
+#: Least mean log-likelihood ratios of strings in one case and in both.  At these,
+#: 97 % or more of held-out random strings of 20 characters from each alphabet are
+#: found.  Names in both cases, as in program code, are the more easily mistaken.
+ONE_CASE, BOTH_CASES = 1.6, 2.6
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -74,26 +91,22 @@ def known_secrets(text: Column) -> Column:
     return let(F.lower(text), lambda lower: F.sort_array(F.concat(*[search(kind, lower) for kind in FORMS])))
 
 
-def labelled_strings(docs: DataFrame, text: str = "text", documents: int = 10_000) -> DataFrame:
+def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     """Strings to learn from, as ``value`` and ``random``: the secrets of known
-    form, and the longer ordinary names, of about ``documents`` documents.
+    form, if they look random, and the longer ordinary names of all documents."""
+    whole = F.coalesce(text, F.lit(""))
+    pattern, group, _ = FORMS["assign"]
+
+    def labelled(known: Column) -> Column:
+        keys = F.transform(F.filter(known, lambda s: s["kind"] > 0), lambda s: F.substring(whole, s["start"] + 1, s["end"] - s["start"]))
+        assigned = F.when(F.exists(known, lambda s: s["kind"] == 0), F.regexp_extract_all(whole, F.lit(pattern), F.lit(group))).otherwise(F.array().cast("array<string>"))
+        names = F.filter(F.regexp_extract_all(whole, F.lit(IDENTIFIER), F.lit(0)), lambda x: ~x.rlike("[0-9]"))
+        return F.concat(
+            F.transform(F.concat(keys, F.filter(assigned, lambda x: x.rlike(DRAWN))), lambda x: F.struct(x.alias("value"), F.lit(True).alias("random"))),
+            F.transform(names, lambda x: F.struct(x.alias("value"), F.lit(False).alias("random"))),
+        )
 
-    The documents are those whose texts have the lowest hashes.
-    """
-    share = documents / max(1, docs.count())
-    chosen = docs.select(F.coalesce(text, F.lit("")).alias("text")).where(F.xxhash64("text") / 2.0**64 + 0.5 <= share)
-    cut = lambda spans: F.transform(spans, lambda s: F.substring("text", s["start"] + 1, s["end"] - s["start"]))
-    secrets = F.filter(known_secrets(F.col("text")), lambda s: s["kind"] > 0)
-    names = F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))
-    labelled = chosen.select(
-        F.explode(
-            F.concat(
-                F.transform(cut(secrets), lambda x: F.struct(x.alias("value"), F.lit(True).alias("random"))),
-                F.transform(F.filter(names, lambda x: ~x.rlike("[0-9]")), lambda x: F.struct(x.alias("value"), F.lit(False).alias("random"))),
-            )
-        ).alias("s")
-    )
-    return labelled.select("s.*")
+    return docs.select(F.explode(let(known_secrets(whole), labelled)).alias("s")).select("s.*")
 
 
 def learn_characters(samples: DataFrame) -> list[float]:
@@ -101,17 +114,35 @@ def learn_characters(samples: DataFrame) -> list[float]:
     second follows the first in random strings than in ordinary names.
 
     ``samples`` have ``value`` and ``random``.  Only counts of pairs come to the
-    driver, at most two for each.  Every pair counts half a time more than seen.
+    driver, at most two for each.
+    """
+    pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring("value", i, F.lit(2)))
+    counted = samples.where("length(value) > 1").select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count()
+    counts: dict[bool, dict[str, int]] = {True: {}, False: {}}
+    for random, pair, n in counted.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).collect():
+        counts[random][pair] = n
+    return compare_pairs(counts[True], counts[False])
+
+
+def compare_pairs(random: dict[str, int], ordinary: dict[str, int]) -> list[float]:
+    """The logarithms of ``learn_characters`` from counts of pairs.
+
+    Random strings seen count as much as one more of ``ALPHABETS``, so many keys of
+    one kind do not hide the others.  Ordinary names count in capitals too.  A
+    small share of each character's pairs is left to those not seen.
     """
-    size = len(CHARACTERS)
-    place = lambda at: F.instr(F.lit(CHARACTERS), F.substring("value", at, F.lit(1))) - 1
-    pairs = samples.where("length(value) > 1").select("random", "value", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i"))
-    pairs = pairs.select("random", place(F.col("i")).alias("a"), place(F.col("i") + 1).alias("b")).where("a >= 0 and b >= 0")
-    counts = {True: [0.5] * size**2, False: [0.5] * size**2}
-    for random, a, b, n in pairs.groupBy("random", "a", "b").count().collect():
-        counts[random][a * size + b] += n
-    chance = {k: [math.log(n / sum(c[i // size * size : i // size * size + size])) for i, n in enumerate(c)] for k, c in counts.items()}
-    return [random - ordinary for random, ordinary in zip(chance[True], chance[False], strict=True)]
+    ratios = []
+    for a in CHARACTERS:
+        seen = [random.get(a + b, 0) for b in CHARACTERS]
+        drawn = [n / max(1000, sum(seen)) + sum(1 / len(x) for x in ALPHABETS if a in x and b in x) + 1e-3 for n, b in zip(seen, CHARACTERS, strict=True)]
+        names = [ordinary.get(a + b, 0) for b in CHARACTERS]
+        if not a.islower():
+            lower = a.lower()
+            names = [n + (0 if b.islower() else ordinary.get(lower + b.lower(), 0)) for n, b in zip(names, CHARACTERS, strict=True)]
+        unseen = 0.5 + 5e-6 * sum(names)
+        total = sum(names) + unseen * len(names)
+        ratios += [math.log(x / sum(drawn)) - math.log((n + unseen) / total) for x, n in zip(drawn, names, strict=True)]
+    return ratios
 
 
 def randomness(value: Column, model: list[float]) -> Column:
@@ -125,16 +156,17 @@ def randomness(value: Column, model: list[float]) -> Column:
     return total / (F.length(value) - 1)
 
 
-def find_secrets(docs: DataFrame, model: list[float], text: str = "text", least: float = 1.6, spans: str = "secrets") -> DataFrame:
+def find_secrets(docs: DataFrame, model: list[float], text: str = "text", least: float | None = None, spans: str = "secrets") -> DataFrame:
     """Add ``spans``, the places (``start``, ``kind`` as a place in ``KINDS``,
     exclusive ``end``; in code points) of all secrets by start, then kind.
 
     Beside those of known form, these are the strings of 20 or more characters,
-    apart from them, whose mean log-likelihood ratio is ``least`` or more.  Null and
-    empty texts have none.
+    apart from them, whose mean log-likelihood ratio is ``least`` or more (by default
+    ``ONE_CASE`` or ``BOTH_CASES``).  Null and empty texts have none.
     """
     whole = F.coalesce(text, F.lit(""))
-    likely = lambda s: randomness(F.substring(whole, s["start"] + 1, s["end"] - s["start"]), model) >= least
+    cutoff = lambda x: F.lit(least) if least is not None else F.when(x.rlike("[a-z]") & x.rlike("[A-Z]"), BOTH_CASES).otherwise(ONE_CASE)
+    likely = lambda s: let(F.substring(whole, s["start"] + 1, s["end"] - s["start"]), lambda x: randomness(x, model) >= cutoff(x))
 
     def with_random(known: Column) -> Column:
         apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))

@@ -156,6 +156,22 @@ def test_random_strings_are_told_from_names(spark):
     assert [(s.start, s.end) for s in spans] == [(at, at + 24)]
 
 
+def test_keys_of_every_alphabet_are_found(spark):
+    # made-up keys and names; the texts to learn from hold lower-case hex keys only
+    draw = random.Random(5)
+    key = lambda alphabet: "".join(draw.choices(alphabet, k=32))
+    parts = "account boundary customer delivery evening forward garden history internal journey kitchen language".split()
+    learnt = [" ".join(a + b for b in parts * 20) + " " + key("0123456789abcdef") for a in parts for _ in range(9)]
+    model = secret_scan.learn_characters(secret_scan.labelled_strings(spark.createDataFrame([(x,) for x in learnt], "text string")))
+    capitals, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for alphabet in (digits + "ABCDEF", digits + capitals, digits + capitals.lower(), digits + capitals + capitals.lower()):
+        keys = spark.createDataFrame([(f"see {key(alphabet)} here",) for _ in range(100)], "text string")
+        assert secret_scan.find_secrets(keys, model).where("size(secrets) = 1").count() >= 95
+    names = [(join.join(draw.sample(parts, 3)),) for join in "_-/" for _ in range(30)]
+    names = spark.createDataFrame([*names, *((x.upper(),) for (x,) in names)], "text string")
+    assert secret_scan.find_secrets(names, model).where("size(secrets) > 0").count() == 0
+
+
 def test_classifiers_learn(spark):
     rows = [(i, prose(30) + (" idiot scum" if i % 3 == 0 else "") + (" ###" * 9 if i % 2 else ""), int(i % 2 == 0), int(i % 3 == 0)) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
