@@ -43,9 +43,10 @@ def ingest_bronze(
 
 def build_silver(bronze: DataFrame, layers: Layers) -> DataFrame:
     """Drop and recreate both silver tables from bronze; return their row
-    counts (``tbl``, ``rows``)."""
+    counts (``tbl``, ``rows``).  Listings are partitioned by source file, so that
+    later files can be added to them."""
     restaurants = layers.overwrite(silver.silver_restaurants(bronze), "silver", "restaurants")
-    listings = layers.overwrite(silver.silver_listings(bronze), "silver", "restaurant_listings")
+    listings = layers.overwrite(silver.silver_listings(bronze, keep=["source_file"]), "silver", "restaurant_listings", ["source_file"])
     return row_count_audit({"silver.restaurants": restaurants, "silver.restaurant_listings": listings})
 
 

@@ -39,8 +39,11 @@ def _store(spark: SparkSession, df: DataFrame, layer: str, name: str, layers: La
 
 
 def silver_listings(spark: SparkSession, data_dir: str, layers: Layers | None = None) -> DataFrame:
-    """Store and return ``silver.restaurant_listings``."""
-    return _store(spark, listings(spark, data_dir), "silver", "restaurant_listings", layers)
+    """Store ``silver.restaurant_listings``, partitioned by source file, and
+    return its other columns."""
+    rows = silver.silver_listings(bronze(spark, data_dir), keep=["source_file"])
+    stored = (layers or Layers(spark)).overwrite(rows, "silver", "restaurant_listings", ["source_file"])
+    return stored.select(*silver.LISTING_COLUMNS)
 
 
 def silver_restaurants(spark: SparkSession, data_dir: str, layers: Layers | None = None) -> DataFrame:

@@ -44,12 +44,18 @@ class Layers:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{layer}.{name}")
 
-    def holds(self, layer: str, name: str) -> bool:
-        """Whether this store, not another of the session, has the table."""
+    def location(self, layer: str, name: str) -> str | None:
+        """The folder of a table's current version; None unless this store, not
+        another of the session, has the table."""
         if not self.exists(layer, name):
-            return False
+            return None
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").where("col_name = 'Location'").first()
-        return described is not None and f"{self.path(layer, name)}/".split(":")[-1].lstrip("/") in described.data_type
+        own = described is not None and f"{self.path(layer, name)}/".split(":")[-1].lstrip("/") in described.data_type
+        return described.data_type if own else None
+
+    def holds(self, layer: str, name: str) -> bool:
+        """Whether this store, not another of the session, has the table."""
+        return self.location(layer, name) is not None
 
     def table(self, layer: str, name: str) -> DataFrame:
         """A stored table or view."""

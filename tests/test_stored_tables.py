@@ -8,10 +8,11 @@ import time
 from conftest import bronze_rows
 
 from dinelytics.operators import sentiment, silver
+from dinelytics.plans.jobs import build_gold, build_silver
 from dinelytics.sources.catalog import Layers
 from dinelytics.sources.listings import SOURCE_COLUMNS
 from dinelytics.streaming.ingest import read_bronze_folder, start_bronze_ingest
-from dinelytics.streaming.refresh import merge_restaurants
+from dinelytics.streaming.refresh import apply_file, merge_restaurants
 
 
 def listing(name, votes, **more):
@@ -37,6 +38,22 @@ def test_merging_into_a_built_table_equals_a_rebuild(spark, tmp_path):
     assert merge_restaurants(spark, first, Layers(spark, str(tmp_path / "two"))).count() == 2
 
 
+def test_a_file_after_a_full_build_equals_a_rebuild(spark, tmp_path):
+    first = bronze_rows(spark, [listing("A", 5, source_file="a.csv"), listing("B", 7, source_file="b.csv")])
+    second = bronze_rows(spark, [listing("C", 2, source_file="c.csv", listed_in_type="Buffet")])
+    names = ("silver.restaurant_listings", "gold.listing_type_effect")
+    read = lambda layers: [sorted(map(str, layers.table(*name.split(".")).collect())) for name in names]
+    layers = Layers(spark, str(tmp_path / "one"))
+    build_silver(first, layers)
+    for _ in range(2):
+        apply_file(spark, second, "c.csv", layers)
+    found = read(layers)
+    rebuilt = Layers(spark, str(tmp_path / "two"))
+    build_silver(first.union(second), rebuilt)
+    build_gold(rebuilt)
+    assert len(found[0]) == 3 and found == read(rebuilt)
+
+
 def test_a_file_dated_long_ago_is_read(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
