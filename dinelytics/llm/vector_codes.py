@@ -21,7 +21,9 @@ from dinelytics.llm.tables import settle, table
 from dinelytics.llm.vectors import measured_width, whole_vectors
 
 #: Vectors compared at a time: this many by all entries are held in memory.
-BLOCK = 2048
+BLOCK = 512
+#: Once so small a share of entries is left, they are followed one by one.
+FEW = 0.1
 
 
 def transform(parts: np.ndarray) -> np.ndarray:
@@ -55,15 +57,20 @@ def nearest(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _nearest(ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``nearest`` between transforms, with distances as they are there."""
-    first = max(ours.shape[1] // 4, 1)
+    size = ours.shape[1]
     so_far = np.zeros((len(ours), len(theirs)), np.int64)
-    for k in range(first):
-        so_far += (ours[:, k, None] - theirs[:, k]) ** 2
-    guess = theirs[so_far.argmin(axis=1)]
-    limit = ((ours - guess) ** 2).sum(axis=1)
+    limit = np.full(len(ours), np.iinfo(np.int64).max)
+    for k in range(size):
+        apart = ours[:, k, None] - theirs[:, k]
+        so_far += apart * apart
+        if k % max(size // 8, 1) == 0:
+            guess = theirs[so_far.argmin(axis=1)]
+            limit = np.minimum(limit, ((ours - guess) ** 2).sum(axis=1))
+            if (so_far <= limit[:, None]).mean() < FEW:
+                break
     row, entry = np.nonzero(so_far <= limit[:, None])
     distance = so_far[row, entry]
-    for k in range(first, ours.shape[1]):
+    for k in range(k + 1, size):
         distance += (ours[row, k] - theirs[entry, k]) ** 2
         left = distance <= limit[row]
         row, entry, distance = row[left], entry[left], distance[left]
