@@ -12,8 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinelytics.operators import gold, segments as G, sentiment as S, silver
-from dinelytics.plans import segments as segment_plans
+from dinelytics.operators import gold, segments as G, sentiment as S
+from dinelytics.plans import segments as segment_plans, silver_store
 from dinelytics.sources.catalog import Layers, row_count_audit
 from dinelytics.sources.export import read_exported_csv, write_csv
 from dinelytics.sources.listings import bronze_from_csv, read_bronze, read_table
@@ -43,18 +43,17 @@ def ingest_bronze(
 
 def build_silver(bronze: DataFrame, layers: Layers) -> DataFrame:
     """Drop and recreate both silver tables from bronze; return their row
-    counts (``tbl``, ``rows``).  Listings are partitioned by source file, so that
-    later files can be added to them."""
-    restaurants = layers.overwrite(silver.silver_restaurants(bronze), "silver", "restaurants")
-    listings = layers.overwrite(silver.silver_listings(bronze, keep=["source_file"]), "silver", "restaurant_listings", ["source_file"])
+    counts (``tbl``, ``rows``).  Later files can be added to them."""
+    restaurants, listings = silver_store.store_silver(bronze, layers)
     return row_count_audit({"silver.restaurants": restaurants, "silver.restaurant_listings": listings})
 
 
 def build_gold(layers: Layers) -> DataFrame:
     """Drop and recreate the six gold aggregates from the stored silver
-    tables; return each table's row count."""
-    restaurants = layers.table("silver", "restaurants")
-    listings = layers.table("silver", "restaurant_listings")
+    tables; return each table's row count.  All of them come from one pass
+    over each silver table, or from none where its sums are already stored."""
+    restaurants = silver_store.restaurant_sums(layers)
+    listings = silver_store.listing_sums(layers)
     built = {
         "kpi_summary": gold.kpi_summary(restaurants),
         "city_cuisine_performance": gold.city_cuisine_performance(restaurants),
@@ -79,7 +78,7 @@ def publish_gap_view(layers: Layers, min_reviews: int = 5) -> DataFrame:
     """Publish ``gold.v_rating_sentiment_gap`` over the stored restaurants and
     sentiment; it is re-evaluated on every read."""
     sql = S.rating_sentiment_gap_view_sql(
-        Layers.qualified("silver", "restaurants"), Layers.qualified("gold", "restaurant_sentiment"), min_reviews
+        layers.qualified("silver", "restaurants"), layers.qualified("gold", "restaurant_sentiment"), min_reviews
     )
     return layers.publish_view(sql, "gold", "v_rating_sentiment_gap")
 

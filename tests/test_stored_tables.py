@@ -8,7 +8,8 @@ import time
 from conftest import bronze_rows
 
 from dinelytics.operators import sentiment, silver
-from dinelytics.plans.jobs import build_gold, build_silver
+from dinelytics.plans import silver_store
+from dinelytics.plans.jobs import GOLD_TABLES, build_gold, build_silver
 from dinelytics.sources.catalog import Layers
 from dinelytics.sources.listings import SOURCE_COLUMNS
 from dinelytics.streaming.ingest import read_bronze_folder, start_bronze_ingest
@@ -26,22 +27,31 @@ def test_an_old_version_stays_readable_after_a_rebuild(spark, tmp_path):
     assert old.count() == 5
 
 
+def test_stores_with_other_roots_are_apart(spark, tmp_path):
+    one, two = Layers(spark, str(tmp_path / "one")), Layers(spark, str(tmp_path / "two"))
+    one.overwrite(spark.range(5), "gold", "numbers")
+    assert not two.holds("gold", "numbers")
+    two.overwrite(spark.range(2), "gold", "numbers")
+    assert one.table("gold", "numbers").count() == 5
+    assert two.publish_view(f"SELECT max(id) AS most FROM {two.qualified('gold', 'numbers')}", "gold", "most").first().most == 1
+
+
 def test_merging_into_a_built_table_equals_a_rebuild(spark, tmp_path):
     first = bronze_rows(spark, [listing("A", 5), listing("B", 7)])
     second = bronze_rows(spark, [listing("A", 9), listing("B", 1), listing("C", 2)])
     layers = Layers(spark, str(tmp_path / "one"))
     layers.overwrite(silver.silver_restaurants(first), "silver", "restaurants")
-    merged = merge_restaurants(spark, second, layers)
+    merged = merge_restaurants(second, layers).drop("bucket")
     rebuilt = silver.silver_restaurants(first.union(second)).select(merged.columns)
     assert merged.count() == 3
     assert merged.exceptAll(rebuilt).count() == rebuilt.exceptAll(merged).count() == 0
-    assert merge_restaurants(spark, first, Layers(spark, str(tmp_path / "two"))).count() == 2
+    assert merge_restaurants(first, Layers(spark, str(tmp_path / "two"))).count() == 2
 
 
 def test_a_file_after_a_full_build_equals_a_rebuild(spark, tmp_path):
     first = bronze_rows(spark, [listing("A", 5, source_file="a.csv"), listing("B", 7, source_file="b.csv")])
     second = bronze_rows(spark, [listing("C", 2, source_file="c.csv", listed_in_type="Buffet")])
-    names = ("silver.restaurant_listings", "gold.listing_type_effect")
+    names = ("silver.restaurant_listings", *(f"gold.{name}" for name in GOLD_TABLES))
     read = lambda layers: [sorted(map(str, layers.table(*name.split(".")).collect())) for name in names]
     layers = Layers(spark, str(tmp_path / "one"))
     build_silver(first, layers)
@@ -54,6 +64,29 @@ def test_a_file_after_a_full_build_equals_a_rebuild(spark, tmp_path):
     assert len(found[0]) == 3 and found == read(rebuilt)
 
 
+def test_a_new_file_reads_only_the_parts_it_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(silver_store, "BUCKET_ROWS", 10)
+    first = bronze_rows(spark, [listing(f"R{i}", i, source_file=f"{i % 4}.csv", location=f"L{i % 5}") for i in range(200)])
+    second = bronze_rows(spark, [listing("R7", 900, source_file="new.csv"), listing("New", 2, source_file="new.csv")])
+    layers = Layers(spark, str(tmp_path / "one"))
+    build_silver(first, layers)
+    build_gold(layers)
+    files = lambda name: set(layers.table("silver", name).inputFiles())
+    before = {name: files(name) for name in ("restaurants", "restaurant_listings", "restaurant_sums", "listing_sums")}
+    read = []
+    write = Layers.overwrite
+    monkeypatch.setattr(Layers, "overwrite", lambda self, df, *a, **k: (read.extend(df.inputFiles()), write(self, df, *a, **k))[1])
+    apply_file(spark, second, "new.csv", layers)
+    assert read and all("_sums/" in path for path in read)
+    assert len(before["restaurants"] - files("restaurants")) <= 2 < len(before["restaurants"])
+    assert before["restaurant_listings"] < files("restaurant_listings") and before["listing_sums"] < files("listing_sums")
+    rebuilt = Layers(spark, str(tmp_path / "two"))
+    found = {name: sorted(map(str, layers.table("gold", name).collect())) for name in GOLD_TABLES}
+    build_silver(first.union(second), rebuilt)
+    build_gold(rebuilt)
+    assert found == {name: sorted(map(str, rebuilt.table("gold", name).collect())) for name in GOLD_TABLES}
+
+
 def test_a_file_dated_long_ago_is_read(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
