@@ -7,19 +7,17 @@ its own, and every table is replaced on each run.
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinelytics.operators import gold, segments as G, sentiment as S
 from dinelytics.plans import segments as segment_plans, silver_store
+from dinelytics.plans.progress import report
 from dinelytics.sources.catalog import Layers, row_count_audit
-from dinelytics.sources.export import read_exported_csv, write_csv
+from dinelytics.sources.export import write_csv
 from dinelytics.sources.listings import bronze_from_csv, read_bronze, read_table
 
-log = logging.getLogger(__name__)
-
 GOLD_TABLES = [
     "kpi_summary",
     "city_cuisine_performance",
@@ -34,10 +32,10 @@ def ingest_bronze(
     spark: SparkSession, csv_paths: str | list[str], ingested_at: _dt.datetime, layers: Layers | None = None
 ) -> DataFrame:
     """Load delivered CSV files into ``bronze.listings_raw``, replacing it,
-    and log the loaded row count.  Returns the stored table."""
+    and report the loaded row count.  Returns the stored table."""
     layers = layers or Layers(spark)
     stored = layers.overwrite(bronze_from_csv(spark, csv_paths, ingested_at), "bronze", "listings_raw")
-    log.info("bronze.listings_raw: %d rows loaded", stored.count())
+    report("bronze.listings_raw: %d rows loaded", stored.count())
     return stored
 
 
@@ -68,9 +66,9 @@ def build_gold(layers: Layers) -> DataFrame:
 
 def build_sentiment(bronze: DataFrame, lexicon: DataFrame, layers: Layers) -> DataFrame:
     """Replace ``gold.restaurant_sentiment`` from the bronze review lists and
-    log its row count."""
+    report its row count."""
     stored = layers.overwrite(S.restaurant_sentiment(bronze, lexicon), "gold", "restaurant_sentiment")
-    log.info("gold.restaurant_sentiment: %d rows", stored.count())
+    report("gold.restaurant_sentiment: %d rows", stored.count())
     return stored
 
 
@@ -83,11 +81,11 @@ def publish_gap_view(layers: Layers, min_reviews: int = 5) -> DataFrame:
     return layers.publish_view(sql, "gold", "v_rating_sentiment_gap")
 
 
-def build_segments(layers: Layers, n_init: int = 10, report: bool = True) -> DataFrame:
+def build_segments(layers: Layers, n_init: int = 10, tell: bool = True) -> DataFrame:
     """Replace ``gold.restaurant_segments`` from the stored restaurants and
     sentiment."""
     candidates = G.cluster_candidates(layers.table("silver", "restaurants"), layers.table("gold", "restaurant_sentiment"))
-    segment_plans.store_segments(candidates, layers, n_init=n_init, report=report)
+    segment_plans.store_segments(candidates, layers, n_init=n_init, tell=tell)
     return layers.table("gold", "restaurant_segments")
 
 
@@ -116,13 +114,12 @@ def export_datasets(layers: Layers) -> dict[str, DataFrame]:
 
 
 def export_gold(spark: SparkSession, layers: Layers, out_dir: str) -> DataFrame:
-    """Write the nine datasets under ``out_dir`` as ``<dataset>.csv`` and
-    return each file's data-row count, read back from what was written."""
-    counts = []
-    for name, df in export_datasets(layers).items():
-        path = f"{out_dir.rstrip('/')}/{name}.csv"
-        write_csv(df, path)
-        counts.append((f"{name}.csv", read_exported_csv(spark, path).count()))
+    """Write the nine datasets as ``<dataset>.csv`` in the folder ``out_dir``
+    and return each file's number of data rows."""
+    folder = out_dir.rstrip("/")
+    counts = [(f"{name}.csv", write_csv(df, f"{folder}/{name}.csv")) for name, df in export_datasets(layers).items()]
+    for name, rows in counts:
+        report("%s: %d rows", name, rows)
     return spark.createDataFrame(counts, "file string, rows bigint")
 
 
@@ -182,5 +179,5 @@ def gold_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     build_gold(layers)
     build_sentiment(bronze, read_table(spark, data_dir, "sentiment_lexicon"), layers)
     publish_gap_view(layers)
-    build_segments(layers, report=False)
+    build_segments(layers, tell=False)
     return export_gold(spark, layers, out_dir or f"{layers.root}/exports")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinelytics.operators import sentiment as S
 from dinelytics.plans import market
+from dinelytics.plans.progress import report
 from dinelytics.sources.catalog import Layers
 from dinelytics.sources.listings import read_table
 
@@ -42,8 +43,10 @@ def sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_sentiment(spark: SparkSession, data_dir: str, layers: Layers | None = None) -> DataFrame:
-    """Store and return ``gold.restaurant_sentiment``."""
-    return (layers or Layers(spark)).overwrite(sentiment(spark, data_dir), "gold", "restaurant_sentiment")
+    """Store and return ``gold.restaurant_sentiment``, reporting its row count."""
+    stored = (layers or Layers(spark)).overwrite(sentiment(spark, data_dir), "gold", "restaurant_sentiment")
+    report("gold.restaurant_sentiment: %d rows", stored.count())
+    return stored
 
 
 def restaurant_sentiment_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,7 @@ def rating_sentiment_gap(spark: SparkSession, data_dir: str, layers: Layers | No
     layers.overwrite(market.restaurants(spark, data_dir), "silver", "restaurants")
     layers.overwrite(sentiment(spark, data_dir), "gold", "restaurant_sentiment")
     view_sql = S.rating_sentiment_gap_view_sql(
-        Layers.qualified("silver", "restaurants"), Layers.qualified("gold", "restaurant_sentiment")
+        layers.qualified("silver", "restaurants"), layers.qualified("gold", "restaurant_sentiment")
     )
     return layers.publish_view(view_sql, "gold", "v_rating_sentiment_gap")
 
