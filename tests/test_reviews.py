@@ -45,6 +45,21 @@ def test_sets_and_grouped_digits_keep_the_list(spark):
     assert [len(x) for x in found] == [2, 2, 0, 0]
 
 
+def test_deep_lists_and_adjacent_literals_keep_their_reviews(spark):
+    deep = "[(((('a', [{'b': (1, [2, [3, (4,)]])}]),),), 'first'), ('Rated 4.0', 'second', [[[[[[]]]]]]), (None, 'third')]"
+    lists = [deep, deep[:-1], "[('Rated' ' 4.0', 'two ' \"parts\"\n  u'!'), 'x' 'y', ('a' 'b', 'c')]", "[" * 40 + "]" * 40, "[(1 'a', 'b')]"]
+    found = _parse(spark, lists)
+    assert found == [_expected(s) for s in lists]
+    assert [len(x) for x in found] == [3, 0, 2, 0, 0]
+
+
+def test_stars(spark):
+    items = {"('Rated 4.0', 'x')": 4, "('Rated' ' 3.5', 'x')": 3.5, "('Rated 5.5', 'x')": None, "(None, 'Rated 4.0')": None,
+             "('rated 4.0', 'x')": None, "('Rated 4.0 ', 'x')": None, "('Rated 1', 'x')": 1, "'Rated 4.0'": None, "('Rated 4.0\\n', 'x')": None}
+    df = spark.createDataFrame([(i,) for i in items], "item string")
+    assert {r.item: r.stars and float(r.stars) for r in df.select("item", R.stars_of_item("item").alias("stars")).collect()} == items
+
+
 def test_escapes_decode(spark):
     lists = ["[('Rated 4.0', 'RATED\\n  It\\'s \"great\" \\\\ \\xe9 \\u00e9\\t')]", '[(None, "say \\"hi\\" \'x\'")]']
     assert _parse(spark, lists) == [_expected(s) for s in lists]
@@ -53,6 +68,16 @@ def test_escapes_decode(spark):
 texts = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40)
 
 
+nested = st.recursive(st.one_of(st.none(), texts, st.integers(-9, 9)), lambda x: st.one_of(st.tuples(x, x), st.lists(x, max_size=3)), max_leaves=12)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.lists(st.tuples(nested, nested), max_size=4), min_size=8, max_size=8))
+def test_parse_recovers_nested_lists(spark, lists):
+    literals = [repr(items) for items in lists]
+    assert _parse(spark, literals) == [_expected(s) for s in literals]
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.one_of(st.tuples(st.one_of(st.none(), texts), texts), texts, st.tuples(texts)), max_size=6))
 def test_parse_recovers_python_repr(spark, items):
