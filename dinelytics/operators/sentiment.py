@@ -115,7 +115,8 @@ def scored_list_reviews(bronze: DataFrame, lexicon: DataFrame, with_text_id: boo
     return score_texts(reviews, lexicon, keys)
 
 
-def _sentiment_figures(n: Column, total: Column, positive: Column) -> list[Column]:
+def sentiment_figures(n: Column, total: Column, positive: Column) -> list[Column]:
+    """Mean compound score, number of reviews and share of positive ones."""
     return [
         double_half_up(F.try_divide(total, n), 3).alias("sentiment_compound"),
         n.alias("n_reviews_scored"),
@@ -157,7 +158,7 @@ def sentiment_of_lists(lists: DataFrame, texts: DataFrame, lexicon: DataFrame) -
     return joined.select(
         C.cut("name", C.NAME_WIDTH).alias("name"),
         C.cut("address", C.ADDRESS_WIDTH).alias("address"),
-        *_sentiment_figures(F.col("_n"), F.col("_total"), F.col("_positive")),
+        *sentiment_figures(F.col("_n"), F.col("_total"), F.col("_positive")),
         "name_key",
         "address_key",
         "list_id",
@@ -184,7 +185,7 @@ def restaurant_sentiment_pooled(bronze: DataFrame, lexicon: DataFrame) -> DataFr
     return per_restaurant.select(
         C.cut("_first.name", C.NAME_WIDTH).alias("name"),
         C.cut("_first.address", C.ADDRESS_WIDTH).alias("address"),
-        *_sentiment_figures(F.col("_n"), F.col("_total"), F.col("_positive")),
+        *sentiment_figures(F.col("_n"), F.col("_total"), F.col("_positive")),
     )
 
 

@@ -58,11 +58,6 @@ def drop_blank(df: DataFrame, column: str) -> DataFrame:
     return df.where(C.is_named(column))
 
 
-def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop rows with NULL in any of ``columns`` (unrated, unpriced, unscored)."""
-    return df.dropna(subset=list(columns))
-
-
 def restaurant_key(name: Column | str, address: Column | str) -> list[Column]:
     """The restaurant key: name and address lower-cased with trailing spaces
     ignored.  NULL addresses group together but never join."""
@@ -93,9 +88,10 @@ def silver_listings(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def cleaned_restaurant_rows(bronze: DataFrame) -> DataFrame:
+def cleaned_restaurant_rows(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every named bronze row cleaned into the restaurant dimension's columns,
-    plus the restaurant key; one row per listing, before deduplication."""
+    plus the restaurant key and the columns named in ``keep``; one row per
+    listing, before deduplication."""
     named = drop_blank(bronze, "name")
     cleaned = named.select(
         C.trim_and_cap("name", C.NAME_WIDTH).alias("restaurant_name"),
@@ -114,6 +110,7 @@ def cleaned_restaurant_rows(bronze: DataFrame) -> DataFrame:
         C.trim_and_cap("dish_liked", C.DISH_LIKED_WIDTH).alias("dish_liked"),
         F.col("url"),
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
+        *keep,
     )
     return cleaned.select(
         "*",
@@ -168,3 +165,12 @@ def silver_restaurants(bronze: DataFrame, with_key: bool = False) -> DataFrame:
     segment.  Input order and partitioning do not change the result."""
     best = keep_best_row(cleaned_restaurant_rows(bronze), KEY_COLUMNS, best_listing_order())
     return best.select(*RESTAURANT_COLUMNS, *(KEY_COLUMNS if with_key else []))
+
+
+def restaurant_review_lists(bronze: DataFrame) -> DataFrame:
+    """Which review lists each restaurant carries: one row per restaurant key
+    and distinct list, with the list's SHA-256 as ``list_id``.  Restaurants
+    without an address are left out, as they can't be told apart."""
+    rows = drop_blank(bronze, "name").where(F.col("address").isNotNull() & F.col("reviews_list").isNotNull())
+    name, address = C.trim_and_cap("name", C.NAME_WIDTH), C.trim_and_cap("address", C.ADDRESS_WIDTH)
+    return rows.select(*restaurant_key(name, address), F.sha2("reviews_list", 256).alias("list_id")).distinct()

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinelytics.operators import audits, gold, reports, silver
+from dinelytics.operators import audits, competition, gold, history, quality, reports, silver
 from dinelytics.sources.catalog import Layers
-from dinelytics.sources.listings import read_bronze, read_table
+from dinelytics.sources.listings import as_bronze, read_bronze, read_table
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +140,42 @@ def table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return reports.table_preview(bronze(spark, data_dir), n)
 
 
+# --- history and competition --------------------------------------------------
+
+
+def _states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every restaurant's state on each scrape date."""
+    dated = history.with_scrape_date(read_table(spark, data_dir, "listings_raw"), read_table(spark, data_dir, "listing_files"))
+    return history.dated_states(as_bronze(dated, keep=["scrape_date"]))
+
+
+def restaurant_history(spark: SparkSession, data_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Store and return ``silver.restaurant_history``: periods in which a
+    restaurant's rating, cost and services stayed the same."""
+    return _store(spark, history.restaurant_history(_states(spark, data_dir)), "silver", "restaurant_history", layers)
+
+
+def demand_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Localities and cuisines by the votes that they gain each week."""
+    keyed = silver.silver_restaurants(bronze(spark, data_dir), with_key=True)
+    return history.demand_growth(_states(spark, data_dir), keyed)
+
+
+def liked_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dishes that guests like at many restaurants of a cuisine."""
+    return competition.liked_dishes(restaurants(spark, data_dir))
+
+
+def cuisine_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At what price a new place could open."""
+    return competition.cuisine_price_gaps(restaurants(spark, data_dir))
+
+
+def chain_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains with their outlets, localities and share of all listings."""
+    return competition.chain_footprint(restaurants(spark, data_dir), listings(spark, data_dir))
+
+
 # --- audits -----------------------------------------------------------------
 
 
@@ -179,3 +215,11 @@ def listing_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.listing_file_reconciliation(
         read_table(spark, data_dir, "listings_raw"), read_table(spark, data_dir, "listing_files")
     )
+
+
+def listing_quality_check(spark: SparkSession, data_dir: str, layers: Layers | None = None) -> DataFrame:
+    """How many records of each delivered file fail each rule.  Stores the
+    failing ones with their reasons as ``bronze.listings_quarantine``."""
+    delivered = read_table(spark, data_dir, "listings_raw")
+    failing = _store(spark, quality.failing_records(delivered), "bronze", "listings_quarantine", layers)
+    return quality.quality_report(delivered, failing)

@@ -2,7 +2,8 @@
 
 Each query's SQL lives in ``sql/<query>.sql`` beside this module.  The shared
 ``sql/silver.sql`` holds the common table expressions (bronze, the silver
-tables); a query may embed another query's result as ``{name}``.  The SQL runs
+tables); a query may embed another file as ``{name}``, such as the restaurants'
+states by date in ``sql/states.sql``.  The SQL runs
 over the data folder's tables registered as views under their own names.
 """
 
@@ -33,6 +34,6 @@ def reference_queries() -> dict[str, str]:
     names = sorted(
         p.name[: -len(".sql")]
         for p in resources.files("dinelytics.plans").joinpath("sql").iterdir()
-        if p.name.endswith(".sql") and p.name != "silver.sql"
+        if p.name.endswith(".sql") and p.name not in ("silver.sql", "states.sql")
     )
     return {n: reference_query(n) for n in names}

@@ -44,7 +44,7 @@ cleaned AS (
          substr(trim(cuisines, ' '), 1, 500) AS cuisines_all,
          substr(trim(split_part(cuisines, ',', 1), ' '), 1, 100) AS primary_cuisine,
          substr(trim(dish_liked, ' '), 1, 1000) AS dish_liked,
-         url, ingested_at
+         url, ingested_at, source_file
   FROM typed
   WHERE coalesce(trim(name, ' ') <> '', false)
 ),

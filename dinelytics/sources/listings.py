@@ -147,12 +147,15 @@ def latest_landing(listings: DataFrame) -> Column:
     return listings.select(F.max("landed_at")).scalar()
 
 
-def as_bronze(listings: DataFrame, ingested_at: Column | _dt.datetime | None = None) -> DataFrame:
+def as_bronze(
+    listings: DataFrame, ingested_at: Column | _dt.datetime | None = None, keep: Iterable[str] = ()
+) -> DataFrame:
     """View a landed-listings table (source columns, ``source_file`` and
     ``landed_at``) as the bronze table.
 
     The load stamp defaults to the latest landing time, so rebuilding from the
-    same files gives the same tables.
+    same files gives the same tables.  Columns named in ``keep`` are carried
+    through after the others.
     """
     if ingested_at is None:
         stamp = latest_landing(listings)
@@ -164,6 +167,7 @@ def as_bronze(listings: DataFrame, ingested_at: Column | _dt.datetime | None = N
         *SOURCE_COLUMNS,
         stamp.cast("timestamp_ntz").alias("ingested_at"),
         F.col("source_file"),
+        *keep,
     )
 
 

@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from dinelytics.plans import jobs, market
+from dinelytics.plans import jobs, market, reviews
 from dinelytics.plans.reference_sql import reference_queries
 
 QUERIES = {
@@ -29,6 +29,12 @@ QUERIES = {
     "silver_listings": market.silver_listings,
     "silver_restaurants": market.silver_restaurants,
     "row_count_audit": market.row_count_audit,
+    "restaurant_history": market.restaurant_history,
+    "demand_growth": market.demand_growth,
+    "liked_dishes": market.liked_dishes,
+    "cuisine_price_gaps": market.cuisine_price_gaps,
+    "chain_footprint": market.chain_footprint,
+    "review_bursts": reviews.review_bursts,
 }
 
 
@@ -44,7 +50,7 @@ def _norm(v):
 def test_queries_match_reference_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     con = duckdb.connect()
-    for t in ["listings_raw", "listing_files"]:
+    for t in ["listings_raw", "listing_files", "dated_reviews"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
     sql = reference_queries()
     assert set(QUERIES) <= set(sql)
