@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from dinelytics.llm import fingerprints, near_duplicates, packing, quality_model, quality_rules, secret_scan, tokens, toxicity, urls
@@ -62,8 +63,20 @@ def test_odd_and_empty_tables(docs, labels, name):
     assert step(docs.where("false")).collect() == []
 
 
+@pytest.mark.parametrize("percent", [80, 85, 100])
+def test_alike_sets_have_a_part_in_common(percent):
+    rng = np.random.default_rng(percent)
+    for size in [1, 2, 5, 7, 12, 30, 100, 700] * 12:
+        whole = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
+        least = -(-percent * len(whole) // 100)
+        fewer = np.sort(rng.choice(whole, rng.integers(least, len(whole) + 1), replace=False))
+        other = np.sort(np.append(fewer, rng.integers(0, 1 << 63, (100 * len(fewer) // percent - len(whole)), dtype=np.uint64)))
+        for one in (fewer, np.unique(other)):
+            if 100 * len(np.intersect1d(whole, one)) >= percent * len(np.union1d(whole, one)):
+                assert len(np.intersect1d(near_duplicates.set_parts(whole, percent)[0], near_duplicates.set_parts(one, percent)[0]))
+
+
 def test_tree_links_equal_brute_force():
-    np = pytest.importorskip("numpy")
     draw = random.Random(1)
     for _ in range(300):
         bases = [draw.sample(range(60), draw.randint(1, 40)) for _ in range(3)]
