@@ -49,17 +49,15 @@ def restaurant_lists(bronze: DataFrame) -> DataFrame:
     address of the group's first row by code point (NULLs first), and the
     list's ``list_id``.  Names are neither filtered nor trimmed.  The text is
     not carried: only its hash."""
-    rows = review_list_rows(bronze).drop("reviews_list")
-    grouped = rows.groupBy("name_key", "address_key", "list_id").agg(
-        F.min(F.struct("name", "address")).alias("_first")
-    )
-    return grouped.select(
-        F.col("_first.name").alias("name"),
-        F.col("_first.address").alias("address"),
-        "list_id",
-        "name_key",
-        "address_key",
-    )
+    return first_spelling(review_list_rows(bronze), "list_id")
+
+
+def first_spelling(rows: DataFrame, *more: str) -> DataFrame:
+    """One row per restaurant key and the columns in ``more``, with the raw
+    name and address of the first row by code point, NULLs first."""
+    keys = ["name_key", "address_key"]
+    grouped = rows.groupBy(*keys, *more).agg(F.min(F.struct("name", "address")).alias("_first"))
+    return grouped.select("_first.name", "_first.address", *more, *keys)
 
 
 def distinct_review_lists(bronze: DataFrame) -> DataFrame:
@@ -142,26 +140,24 @@ def restaurant_sentiment(bronze: DataFrame, lexicon: DataFrame) -> DataFrame:
     lists with no cleaned review, and malformed lists, give none.  Name is cut
     to 300 and address to 500 characters, untrimmed; NULL stays NULL.
     """
-    return sentiment_of_lists(restaurant_lists(bronze), list_texts(bronze), lexicon).select(*SENTIMENT_COLUMNS)
+    return list_figures(restaurant_lists(bronze), score_lists(list_texts(bronze), lexicon))
 
 
 SENTIMENT_COLUMNS = ["name", "address", "sentiment_compound", "n_reviews_scored", "pct_positive"]
 
 
-def sentiment_of_lists(lists: DataFrame, texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Sentiment rows for the given restaurant lists (``restaurant_lists``
-    rows) whose texts are in ``texts`` (``list_id``, ``reviews_list``); keeps
-    the restaurant key and ``list_id`` beside the output columns."""
-    reviews = clean_reviews(explode_reviews(texts))
-    per_list = list_sentiment(score_texts(reviews, lexicon, ["list_id", "pos"]))
-    joined = lists.join(per_list, "list_id")
-    return joined.select(
+def score_lists(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``list_sentiment`` of distinct lists (``list_id``, ``reviews_list``)."""
+    return list_sentiment(score_texts(clean_reviews(explode_reviews(texts)), lexicon, ["list_id", "pos"]))
+
+
+def list_figures(lists: DataFrame, scores: DataFrame) -> DataFrame:
+    """Sentiment rows for restaurants' lists (``restaurant_lists``) with the
+    scores of ``score_lists``."""
+    return lists.join(scores, "list_id").select(
         C.cut("name", C.NAME_WIDTH).alias("name"),
         C.cut("address", C.ADDRESS_WIDTH).alias("address"),
         *sentiment_figures(F.col("_n"), F.col("_total"), F.col("_positive")),
-        "name_key",
-        "address_key",
-        "list_id",
     )
 
 
@@ -171,20 +167,21 @@ def restaurant_sentiment_pooled(bronze: DataFrame, lexicon: DataFrame) -> DataFr
     once.  Reviews are scored once per list text and only their hashes and
     scores meet the restaurant keys."""
     scored = scored_list_reviews(bronze, lexicon, with_text_id=True).drop("pos")
-    keyed = restaurant_lists(bronze).join(scored, "list_id")
-    distinct_texts = keyed.groupBy("name_key", "address_key", "text_id").agg(
-        F.min(F.struct("name", "address")).alias("_first"),
-        F.max("compound").alias("compound"),
+    rows = review_list_rows(bronze)
+    keys = ["name_key", "address_key"]
+    distinct_texts = (
+        rows.select(*keys, "list_id").distinct().join(scored, "list_id").groupBy(*keys, "text_id").agg(F.max("compound").alias("compound"))
     )
-    per_restaurant = distinct_texts.groupBy("name_key", "address_key").agg(
-        F.min("_first").alias("_first"),
+    pooled = distinct_texts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("compound").alias("_total"),
         F.count_if(F.col("compound") > POSITIVE_ABOVE).alias("_positive"),
     )
-    return per_restaurant.select(
-        C.cut("_first.name", C.NAME_WIDTH).alias("name"),
-        C.cut("_first.address", C.ADDRESS_WIDTH).alias("address"),
+    names = first_spelling(rows).alias("r")
+    same = [F.col(f"r.{key}").eqNullSafe(F.col(f"p.{key}")) for key in keys]
+    return names.join(pooled.alias("p"), same).select(
+        C.cut("name", C.NAME_WIDTH).alias("name"),
+        C.cut("address", C.ADDRESS_WIDTH).alias("address"),
         *sentiment_figures(F.col("_n"), F.col("_total"), F.col("_positive")),
     )
 
