@@ -99,8 +99,10 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     first and null texts count as empty.
     """
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"), F.length(text).cast("long").alias("n_chars"))
-    pairs = settle(following(keyed.select("doc_id", "text_key", "n_chars").distinct()))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    keyed = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
+    pairs = settle(following(keyed.select("doc_id", "text_key", n_chars).distinct()))
+    # both joins below need the same columns of it, so its texts are shuffled once
     printed = keyed.withColumn("fingerprint", fingerprint(F.col("text")))
     same = lambda at: F.col("doc_id").eqNullSafe(F.col(f"{at}.doc_id")) & (F.col("text_key") == F.col(f"{at}.text_key"))
     starts = (
@@ -113,9 +115,9 @@ def compare_edited(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["this"])
         .select(F.col("this.doc_id").alias("_id"), F.col("this.text_key").alias("_key"), "start", "next_fingerprint")
     )
-    kept = F.left("text", (F.col("n_chars") - F.floor(F.col("n_chars") / 4)).cast("int"))
+    kept = F.left("text", (n_chars - F.floor(n_chars / 4)).cast("int"))
     edited = printed.join(starts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))).select(
-        "doc_id", "n_chars", "fingerprint", "next_fingerprint", F.concat(kept, "start").alias("edited")
+        "doc_id", n_chars, "fingerprint", "next_fingerprint", F.concat(kept, "start").alias("edited")
     )
     edited = edited.withColumn("edited_fingerprint", fingerprint(F.col("edited")))
     return edited.withColumns(

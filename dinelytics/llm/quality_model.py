@@ -27,7 +27,7 @@ RUNS = re.compile(r"([A-ZÀ-ÖØ-Þ]{2,})|([A-ZÀ-ÖØ-Þ])|([^\W\d_]+)|(\d+)|(.
 def _hashes(word: str) -> tuple[int, int]:
     """Of the word itself and of its form: which kinds of characters follow
     each other, with marks as they are."""
-    form = "".join("A" if m[1] else "X" if m[2] else "x" if m[3] else "0" if m[4] else m[5] for m in RUNS.finditer(word[:64]))
+    form = "".join("A" if m[1] else "X" if m[2] else "x" if m[3] else "0" if m[4] else m[5] for m in RUNS.finditer(word))
     return zlib.crc32(word.lower().encode(errors="replace")), zlib.crc32(b"form " + form.encode(errors="replace"))
 
 

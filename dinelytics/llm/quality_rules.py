@@ -153,8 +153,13 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The documents that pass all rules, with their columns unchanged."""
-    cutoffs = learn_cutoffs(measure(good_documents(docs, labels).select(stratum, "text")), stratum)
+    """The documents that pass all rules, with their columns unchanged.
+
+    Null and empty texts fail; repeated rows are judged alike.  Labels meet
+    the measures, not the texts, which so stay where they are.
+    """
+    measured = settle(measure(docs.select("doc_id", stratum, "text")).drop("text"))
+    cutoffs = learn_cutoffs(good_documents(measured, labels), stratum)
     own = docs.select(F.struct("*").alias("_row"), stratum, "text")
     return judge(measure(own), cutoffs, stratum).where("kept").select("_row.*")
 
