@@ -35,7 +35,7 @@ def test_sentiment_figures(spark):
     )
     lists = spark.createDataFrame([("A", "x", "l", "a", "x")], "name string, address string, list_id string, name_key string, address_key string")
     per_list = S.list_sentiment(scored)
-    out = lists.join(per_list, "list_id").select(*S._sentiment_figures(F.col("_n"), F.col("_total"), F.col("_positive"))).first()
+    out = lists.join(per_list, "list_id").select(*S.sentiment_figures(F.col("_n"), F.col("_total"), F.col("_positive"))).first()
     assert (out.sentiment_compound, out.n_reviews_scored, out.pct_positive) == (0.037, 3, 0.333)
 
 

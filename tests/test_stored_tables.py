@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import time
 
@@ -14,6 +15,7 @@ from dinelytics.sources.catalog import Layers
 from dinelytics.sources.listings import SOURCE_COLUMNS
 from dinelytics.streaming.ingest import read_bronze_folder, start_bronze_ingest
 from dinelytics.streaming.refresh import apply_file, merge_restaurants
+from dinelytics.streaming.sentiment import publish_sentiment, start_sentiment_stream
 
 
 def listing(name, votes, **more):
@@ -97,6 +99,26 @@ def test_a_file_dated_long_ago_is_read(spark, tmp_path):
     assert read_bronze_folder(spark, str(tmp_path / "bronze")).count() == 2
 
 
+def test_streamed_sentiment_equals_the_batch_table(spark, tmp_path):
+    # made-up reviews; a later file spells the restaurant with a capital letter, which sorts first
+    lexicon = spark.createDataFrame([("good", 2.0), ("bad", -2.0)], "token string, valence double")
+    lists = ["[('Rated 5.0', 'good food')]", "[('Rated 1.0', 'bad food')]"]
+    files = [[("cafe", "1 Road", lists[0])], [("Cafe", "1 Road", lists[0]), ("Cafe", "1 Road", lists[1]), ("Diner", None, lists[0])]]
+    layers, landing, out = Layers(spark, str(tmp_path / "lake")), tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for i, rows in enumerate(files):
+        with open(landing / f"{i}.csv", "w", newline="") as file:
+            write = csv.DictWriter(file, SOURCE_COLUMNS)
+            write.writeheader()
+            write.writerows({"name": n, "address": a, "reviews_list": r} for n, a, r in rows)
+        start_sentiment_stream(spark, str(landing), lexicon, out, str(tmp_path / "state")).awaitTermination()
+        found = publish_sentiment(layers, out)
+    landed = bronze_rows(spark, [{"name": n, "address": a, "reviews_list": r} for rows in files for n, a, r in rows])
+    expected = sentiment.restaurant_sentiment(landed, lexicon)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) and found.count() == 3
+    assert spark.read.parquet(f"{out}/scores").count() == 2
+
+
 def test_a_shared_review_list_is_scored_once(spark):
     # made-up reviews and lexicon
     lexicon = spark.createDataFrame([("good", 2.0), ("bad", -2.0)], "token string, valence double")
