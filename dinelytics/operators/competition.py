@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinelytics.functions.cleaning import match_key
-from dinelytics.functions.numeric import decimal_mean, share_half_up, truncated_ratio
+from dinelytics.functions.numeric import decimal_mean, ratio_half_up, share_half_up, truncated_ratio
 
 
 def listed_parts(text: Column | str) -> Column:
@@ -88,3 +88,46 @@ def chain_footprint(restaurants: DataFrame, listings: DataFrame, min_outlets: in
     total = listings.agg(F.count("*")).scalar()
     share = share_half_up(F.col("listed"), total, 6, 3, 100).alias("listing_share_pct")
     return chains.join(listed, "name_key").select("restaurant_name", "outlets", "localities", "avg_rating", share)
+
+
+def restaurant_rivals(restaurants: DataFrame) -> DataFrame:
+    """Each restaurant beside its rivals: others in its locality and price tier
+    that share a cuisine.  One that shares several counts once.
+
+    Restaurants are never paired.  Those with the same cuisines have the same
+    competition, so only the different sets of cuisines that occur in a locality
+    and tier meet, and bring how many restaurants they have with each rating.
+    """
+    place = ["location", "price_tier"]
+    competing = restaurants.where("location is not null and price_tier <> 'Unknown'").select(
+        "restaurant_name", "address", *place, "rating", F.array_sort(listed_parts("cuisines_all")).alias("menu")
+    )
+    competing = competing.where(F.size("menu") > 0)
+    rated = competing.groupBy(*place, "menu", "rating").agg(F.count("*").alias("n"))
+    own = rated.select(*place, "menu").distinct().select("*", F.explode("menu").alias("cuisine"))
+    other = rated.select(*place, F.col("menu").alias("other"), "rating", "n", F.explode("menu").alias("cuisine"))
+    once = F.array_min(F.array_intersect("menu", "other")) == F.col("cuisine")
+    met = own.join(other, [*place, "cuisine"]).where(once).groupBy(*place, "menu", "rating").agg(F.sum("n").alias("n"))
+
+    level = F.coalesce(F.col("rating").cast("string"), F.lit("unrated")).alias("level")
+    everyone = Window.partitionBy(*place, "menu")
+    higher = everyone.orderBy(F.col("rating").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    figures = met.select(
+        *place,
+        "menu",
+        level,
+        F.sum("n").over(everyone).alias("all"),
+        F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("better"),
+        F.sum(F.when(F.col("rating").isNotNull(), F.col("n"))).over(everyone).alias("rated"),
+        F.sum(F.col("rating") * F.col("n")).over(everyone).alias("total"),
+    )
+    own_share = F.col("rating").isNotNull().cast("int")
+    return competing.withColumn("level", level).join(figures, [*place, "menu", "level"]).select(
+        "restaurant_name",
+        "address",
+        *place,
+        "rating",
+        (F.col("all") - 1).alias("rivals"),
+        F.when(F.col("rating").isNotNull(), F.col("better")).alias("better_rated"),
+        ratio_half_up(F.col("total") - F.coalesce("rating", F.lit(0)), F.col("rated") - own_share, 3, 2).alias("rivals_avg_rating"),
+    )

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinelytics.operators import audits, competition, gold, history, quality, reports, silver
+from dinelytics.operators import audits, competition, gold, history, places, quality, reports, silver
 from dinelytics.sources.catalog import Layers
+from dinelytics.sources.checkpoints import settle
 from dinelytics.sources.listings import as_bronze, read_bronze, read_table
 
 
@@ -176,6 +177,19 @@ def chain_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return competition.chain_footprint(restaurants(spark, data_dir), listings(spark, data_dir))
 
 
+def restaurant_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant beside its direct competition."""
+    return competition.restaurant_rivals(restaurants(spark, data_dir))
+
+
+def restaurant_identities(spark: SparkSession, data_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Store and return ``silver.places``: one row per place, however its
+    listings spell it.  ``silver.place_urls`` tells the place of each page."""
+    known = settle(places.known_listings(bronze(spark, data_dir)))
+    urls = _store(spark, places.place_urls(known), "silver", "place_urls", layers)
+    return _store(spark, places.places(known, urls), "silver", "places", layers)
+
+
 # --- audits -----------------------------------------------------------------
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinelytics.operators import dated_reviews as D, expected, list_reviews as L, silver
+from dinelytics.operators import dated_reviews as D, expected, list_reviews as L, review_stars, silver
 from dinelytics.plans.market import bronze
 from dinelytics.plans.sentiment import lexicon
 from dinelytics.sources.catalog import Layers
+from dinelytics.sources.checkpoints import settle
 from dinelytics.sources.listings import read_table
 
 
@@ -32,6 +33,11 @@ def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.review_bursts(current(spark, data_dir))
 
 
+def stars_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stars that each review's text suggests, in any language."""
+    return review_stars.expected_stars(settle(current(spark, data_dir)))
+
+
 def copied_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review texts that appear at several restaurants."""
     return L.copied_reviews(bronze(spark, data_dir))

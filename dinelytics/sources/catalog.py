@@ -115,7 +115,8 @@ class Layers:
         those that are new, and return the stored table.
 
         The rest of the table is neither read nor written.  New files go to a
-        folder of their own, so ``df`` may read what it replaces.
+        folder of their own, so ``df`` may read what it replaces.  A partition
+        moves there in one step, so a job that stops in between loses no rows.
         """
         location = f"{self.path(layer, name)}/{uuid.uuid4()}"
         df.write.partitionBy(column).parquet(location)
@@ -124,8 +125,8 @@ class Layers:
         written = self.spark.read.schema(df.schema).parquet(location).select(column, folder).distinct().collect()
         for value, path in written:
             part = f"PARTITION ({_quote(column)} = {_text(value)})"
-            self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {part}")
-            self.spark.sql(f"ALTER TABLE {qualified} ADD {part} LOCATION {_text(unquote(path))}")
+            self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {part} LOCATION {_text(unquote(path))}")
+            self.spark.sql(f"ALTER TABLE {qualified} {part} SET LOCATION {_text(unquote(path))}")
         return self.table(layer, name)
 
     def _drop(self, layer: str, name: str) -> None:

@@ -34,6 +34,7 @@ QUERIES = {
     "liked_dishes": market.liked_dishes,
     "cuisine_price_gaps": market.cuisine_price_gaps,
     "chain_footprint": market.chain_footprint,
+    "restaurant_rivals": market.restaurant_rivals,
     "review_bursts": reviews.review_bursts,
 }
 
