@@ -9,19 +9,21 @@ Several islands evolve packings of the same pieces and pass on their elite.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import random
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
-import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from dinelytics.llm.pieces import REMEMBERED
+from dinelytics.llm.pieces import Remembered
 from dinelytics.llm.tables import model_file, settle, table
 
 WORDS = "word_bpe_49k.json"
@@ -36,11 +38,46 @@ FILLED = 4
 Sequence = tuple[int, tuple[int, ...]]  # tokens, places of its pieces
 
 
+#: Words of these characters keep their length when composed or lower-cased.
+LETTERS = "À-ÖØ-öø-ÿ"
+PLAIN = re.compile(f"[!-~{LETTERS}]+")
+
+
+def _split_pattern(tokenizer: str) -> str | None:
+    """The pattern whose matches a tokenizer encodes one by one, if it does no
+    more than lower-case, split and spell out bytes."""
+    rules = json.loads(tokenizer)
+    steps = [(rules[part] or {}).get(kind) or [] for part, kind in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+    if [[step["type"] for step in found] for found in steps] != [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]]:
+        return None
+    blank, (split, spelling) = steps[0][1], steps[1]
+    known = blank["pattern"] == {"Regex": r"\s+"} and split["invert"] and split["behavior"] == "Removed" and not spelling["use_regex"]
+    return split["pattern"].get("Regex") if known and not spelling["add_prefix_space"] else None
+
+
 @functools.lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The encoder and the ids of words it has met, kept by a Python process."""
+def word_encoder(tokenizer: str) -> Callable[[str], bytes]:
+    """Looks up the ids of a word, as little-endian unsigned 32-bit integers;
+    a Python process keeps those it has met.
+
+    Different words mostly consist of the same parts.  So plain words are split
+    by the tokenizer's own pattern, and its merges run once for each part.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(tokenizer), {}
+    encoder, pattern = Tokenizer.from_str(tokenizer), _split_pattern(tokenizer)
+    codes = [i.to_bytes(4, "little") for i in range(1 + max(encoder.get_vocab().values()))]
+    special = [token.content for token in encoder.get_added_tokens_decoder().values()]
+    spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    bytes_of = {ord(c): spell(c)[0][0] for c in map(chr, range(256)) if re.match(f"[{LETTERS}]", c)}
+    merge, split = encoder.model.tokenize, regex.compile(pattern or "").findall
+    parts = Remembered(lambda part: b"".join([codes[token.id] for token in merge(part.translate(bytes_of))]))
+
+    def encode(word: str) -> bytes:
+        if pattern and PLAIN.fullmatch(word) and not any(token in word for token in special):
+            return b"".join(map(parts.__getitem__, split(word.lower())))
+        return b"".join([codes[i] for i in encoder.encode(word, add_special_tokens=False).ids])
+
+    return Remembered(encode).__getitem__
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, size: int, end: int, text: str = "text") -> DataFrame:
@@ -52,19 +89,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end: int, text: st
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)  # the tokenizer's file
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, known = _encoder(shared.value)
-        last = end.to_bytes(4, "little")
+        encode, last = word_encoder(shared.value), end.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, whole in batch.itertuples(index=False, name=None):
-                words = (whole or "").replace("\n", " ").split(" ")
-                if new := list({word for word in words if word not in known}):
-                    if len(known) + len(new) > REMEMBERED:
-                        known.clear()
-                        new = list(set(words))
-                    for word, found in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                        known[word] = np.array(found.ids, "<u4").tobytes()
-                ids = b"".join(map(known.__getitem__, words)) + last
+                ids = b"".join(map(encode, (whole or "").replace("\n", " ").split(" "))) + last
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at : at + 4 * size]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -1,36 +1,22 @@
-"""Reading tables and cutting lineage, shared by the text operators."""
+"""Reading and storing tables, shared by the text operators."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dinelytics.sources.checkpoints import settle, shared_folder
+
+__all__ = ["model_file", "settle", "shared_folder", "store", "table"]
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder, by any path Spark reads."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``, which all executors share; only
-    a session without one (a single machine) gets a temporary folder."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = context.getConf().get("spark.checkpoint.dir")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
-    return context.getCheckpointDir()
-
-
-def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, store it in the shared folder and go on from there,
-    so that a lost executor costs a re-read, not a re-run."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a new place in the shared folder, and read it
     from there."""

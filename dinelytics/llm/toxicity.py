@@ -23,7 +23,8 @@ from dinelytics.llm.tables import table
 BUCKETS = 1 << 18
 WORDS = re.compile(r"[^\W\d_]+")
 STARTS = (4, 5, 6)
-#: Names of groups of people; those in one row can stand for each other.
+#: Names of groups of people in English, French, German and Spanish; those in
+#: one row can stand for each other.
 GROUPS = [
     "women men girls boys",
     "woman man girl boy",
@@ -33,6 +34,17 @@ GROUPS = [
     "black white asian latino arab african european",
     "immigrants refugees foreigners locals citizens",
     "disabled blind deaf old young",
+    "femmes hommes filles garçons",
+    "femme homme fille garçon",
+    "musulmans chrétiens juifs hindous bouddhistes athées",
+    "immigrés réfugiés étrangers citoyens",
+    "frauen männer mädchen jungen",
+    "muslime christen juden buddhisten atheisten",
+    "einwanderer flüchtlinge ausländer einheimische",
+    "mujeres hombres niñas niños",
+    "mujer hombre niña niño",
+    "musulmanes cristianos judíos budistas ateos",
+    "inmigrantes refugiados extranjeros ciudadanos",
 ]
 OTHERS = {word: [x for x in row.split() if x != word] for row in GROUPS for word in row.split()}
 

@@ -11,8 +11,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinelytics.llm.components import connected_components
 from dinelytics.llm.tables import settle, table
+from dinelytics.operators.components import connected_components
 
 #: verdict, host and path prefix of the rules that apply by default
 RULES = [
@@ -78,8 +78,13 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def address(url: Column) -> Column:
-    """The URL without its fragment, which names no other page."""
-    return F.regexp_replace(url, r"(?s)#.*", "")
+    """One form for all spellings of a page's URL: scheme and host in lower
+    case, ``/`` for an empty path, and no fragment."""
+    page = F.regexp_replace(url, r"(?s)#.*", "")
+    site = F.regexp_extract(page, r"^[^/?#]*://[^/?#]*", 0)
+    rest = F.substring(page, F.length(site) + 1, F.length(page))
+    missing = F.when((site != "") & ~F.startswith(rest, F.lit("/")), "/").otherwise("")
+    return F.concat(F.translate(site, string.ascii_uppercase, string.ascii_lowercase), missing, rest)
 
 
 def page_links(pages: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from dinelytics.llm import fingerprints, near_duplicates, packing, quality_model, quality_rules, secret_scan, tokens, toxicity, urls
 from dinelytics.llm.prefix_tree import Groups, links
@@ -148,6 +150,37 @@ def test_aliases_of_blocked_pages_are_blocked(spark):
     assert verdicts(pages)[6] == "allow" and verdicts(pages)[2] == "allow" and verdicts(pages)[1] == "block"
 
 
+def test_spellings_of_an_address_are_one_page(spark):
+    rows = [
+        (1, "http://a.com/de/", ""),
+        (2, "HTTP://B.net", '<link rel=canonical href="http://A.com/de/">'),
+        (3, "http://b.net/#top", None),
+        (4, "http://b.net/X", '<link rel=canonical href="http://C.net?q=1">'),
+        (5, "http://c.net/?q=1", None),
+        (6, "http://b.net/x", None),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = spark.createDataFrame(urls.RULES, "verdict string, host string, path string")
+    found = urls.judge_pages(pages, rules, urls.page_links(pages)).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {1, 2, 3} and len(found) == 6
+    same = [r[0] for r in pages.select(urls.address(pages.url)).collect()]
+    assert same == ["http://a.com/de/", "http://b.net/", "http://b.net/", "http://b.net/X", "http://c.net/?q=1", "http://b.net/x"]
+
+
+def test_pieces_are_the_tokenizers_ids(spark):
+    words = Path(model_file(packing.WORDS)).read_text()
+    library, draw = Tokenizer.from_str(words), random.Random(8)
+    signs = "aAbÀéßÿÖ×µİıΣσς'sStTdDlLrRvVeEmM.,!<|>0123٣ \t\n\r\x1f\x85\xa0\xad́日本😀"
+    texts = [None, "", "I'll DON'T ''s", "a<|endoftext|>b <|ENDOFTEXT|>", *("".join(draw.choices(signs, k=draw.randint(0, 60))) for _ in range(800))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    wanted = set()
+    for doc_id, text in enumerate(texts):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
+        parts = [ids[at : at + 16] for at in range(0, len(ids), 16)]
+        wanted |= {(doc_id, i, 16 * i, len(part), zlib.crc32(np.array(part, "<u4").tobytes())) for i, part in enumerate(parts)}
+    assert {tuple(r) for r in packing.cut_documents(docs, words, 16, 1).collect()} == wanted
+
+
 def test_fingerprints_add_up(spark):
     row = spark.createDataFrame([("a b\nc d", "c d", "a b", "c d\na b")], "whole string, part string, rest string, turned string")
     f = {c: fingerprints.fingerprint(row[c]) for c in row.columns}
@@ -194,9 +227,11 @@ def test_classifiers_learn(spark):
     assert sum((r.score >= 0.5) == r.quality for r in good) > 190 and sum((r.score >= 0.3) == r.toxic for r in bad) > 190
 
 
-def test_swapped_groups_score_alike():
-    rows = [(f"{prose(9)} {'women' if i % 2 else 'men'} {'scum' if i % 2 else ''}", i % 2) for i in range(400)]
-    gap = lambda w: abs(sum(w[f] for f in toxicity.features("women")) - sum(w[f] for f in toxicity.features("men")))
+@pytest.mark.parametrize(("one", "other"), [("women", "men"), ("musulmans", "chrétiens"), ("flüchtlinge", "einheimische"), ("mujeres", "hombres")])
+def test_swapped_groups_score_alike(one, other):
+    # made-up texts in which insults come with one group only
+    rows = [(f"{prose(9)} {one if i % 2 else other} {'scum' if i % 2 else ''}", i % 2) for i in range(400)]
+    gap = lambda w: abs(sum(w[f] for f in toxicity.features(one)) - sum(w[f] for f in toxicity.features(other)))
     assert gap(toxicity.learn(rows, 4, 5.0)) < 0.5 * gap(toxicity.learn(rows, 4, 0.0))
 
 
