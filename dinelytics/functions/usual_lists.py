@@ -1,0 +1,31 @@
+"""A quick reader for review lists written the usual way.
+
+Nearly all lists look exactly as Python prints a list of pairs, such as
+``[('Rated 4.0', 'RATED\\n  Great food'), (None, "...")]``.  One pattern tells
+whether a list does; ``functions.reviews`` reads all others.
+"""
+
+from __future__ import annotations
+
+import re
+
+_ESCAPE = r"""\\(?:[\\'"nrt]|x[0-9a-fA-F]{2}|u(?![dD][89a-fA-F])[0-9a-fA-F]{4})"""
+_STRING = rf"""(?:'(?:[^'\\\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\r\n]++|{_ESCAPE})*+")"""
+_PAIR = rf"\((?:None|{_STRING}), ({_STRING})\)"
+_LIST = re.compile(rf"\[(?:{_PAIR}(?:, {_PAIR})*+)?\]")
+_PAIRS, _ESCAPES = re.compile(_PAIR), re.compile(_ESCAPE)
+_NAMED = {"n": "\n", "r": "\r", "t": "\t"}
+
+
+def _unescaped(found: re.Match[str]) -> str:
+    escape = found[0][1:]
+    return chr(int(escape[1:], 16)) if len(escape) > 1 else _NAMED.get(escape, escape)
+
+
+def usual_reviews(literal: str | None) -> list[str] | None:
+    """The second string of each pair, decoded; None for a list that is not
+    written the usual way."""
+    if literal is None or not _LIST.fullmatch(literal):
+        return None
+    texts = [text[1:-1] for text in _PAIRS.findall(literal)]
+    return [_ESCAPES.sub(_unescaped, text) if "\\" in text else text for text in texts]

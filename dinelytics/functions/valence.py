@@ -1,0 +1,101 @@
+"""The part of a review's sentiment that depends on its words, for one text at
+a time: see ``functions.sentiment`` for the method.
+
+Most words of a review mean nothing to the lexicon, so words are looked up
+first, and only around those found are the rules applied.
+"""
+
+from __future__ import annotations
+
+import re
+import sys
+import unicodedata
+from collections.abc import Callable, Mapping, Set
+from functools import lru_cache
+
+CAPS_BOOST = 0.733  # a sentiment word in capitals within mixed-case text
+NEGATION_SCALE = -0.74  # a negation among the three preceding words
+BUT_BEFORE = 0.5  # words before "but"
+BUT_AFTER = 1.5  # words after "but"
+# Dampening of a degree word one, two and three words before the sentiment word.
+DISTANCE_DAMPING = [1.0, 0.95, 0.9]
+
+_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+# Python alone takes these for white space too.
+_SEPARATORS = re.compile(r"[\x1c-\x1f]")
+
+
+@lru_cache(maxsize=1)
+def _punctuation() -> str:
+    """Every punctuation character of Unicode."""
+    return "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "P")
+
+
+def _is_caps(word: str) -> bool:
+    return word.upper() == word and word.lower() != word
+
+
+def _is_caps_piece(piece: str) -> bool:
+    """Whether a piece has a capital and no lower-case letter."""
+    if piece.isascii():
+        return piece.isupper()
+    kinds = set(map(unicodedata.category, piece))
+    return "Lu" in kinds and "Ll" not in kinds
+
+
+def _sign(x: float) -> float:
+    return float((x > 0) - (x < 0))
+
+
+class _Pieces(dict):
+    """What matters about each piece of text, worked out once: its lower-case
+    word, the valence of that, and whether piece and word are in capitals."""
+
+    MOST = 500_000
+
+    def __init__(self, valences: Mapping[str, float]) -> None:
+        super().__init__()
+        self.valences, self.edge = valences, _punctuation()
+
+    def __missing__(self, piece: str) -> tuple[str, float | None, bool, bool]:
+        if len(self) >= self.MOST:
+            self.clear()
+        word = piece.strip(self.edge) or piece
+        lower = word.lower()
+        self[piece] = found = lower, self.valences.get(lower), _is_caps_piece(piece), _is_caps(word)
+        return found
+
+
+def word_scorer(valences: Mapping[str, float], steps: Mapping[str, float], negations: Set[str]) -> Callable[[str], float]:
+    """A function from a text to the sum of its words' adjusted valences.
+
+    ``valences`` are those of lower-case words, ``steps`` what degree words add
+    to the next sentiment word.
+    """
+    known = _Pieces(valences)
+
+    def score(text: str) -> float:
+        pieces = filter(None, _SPACE.split(text)) if _SEPARATORS.search(text) else text.split()
+        words = list(map(known.__getitem__, pieces))
+        found = [i for i, word in enumerate(words) if word[1] is not None]
+        if not found:
+            return 0.0
+        mixed = len({word[2] for word in words}) == 2
+        but = next((i for i, word in enumerate(words) if word[0] == "but"), None)
+        total = 0.0
+        for i in found:
+            _, base, _, caps = words[i]
+            sign, degree, negated = _sign(base), 0.0, False
+            for k, damping in enumerate(DISTANCE_DAMPING[:i], start=1):
+                before, _, _, before_caps = words[i - k]
+                step = steps.get(before)
+                if step is not None:
+                    degree += (step + _sign(step) * CAPS_BOOST if mixed and before_caps else step) * damping
+                negated = negated or before in negations or before.endswith("n't")
+            emphasis = sign * CAPS_BOOST if mixed and caps else 0.0
+            weight = 1.0 if but is None or i == but else BUT_BEFORE if i < but else BUT_AFTER
+            total += (base + emphasis + sign * degree) * (NEGATION_SCALE if negated else 1.0) * weight
+        return total
+
+    return score

@@ -1,0 +1,33 @@
+"""Lists in the usual form are read quickly, and exactly as all others are."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from dinelytics.functions import reviews as R
+from dinelytics.functions.sentiment import score_texts
+from dinelytics.functions.usual_lists import usual_reviews
+
+# Made-up review lists: the last three are not in the usual form.
+LISTS = [
+    "[]",
+    repr([("Rated 4.0", "RATED\n  It's \"good\"\t\\x41 caf\xe9"), (None, "a\x01b\xa0"), ("Rated 1.0", "")]),
+    r"""[('Rated 4.0', 'café \\n')]""",
+    r"""[ ('Rated 4.0', 'one' ' two'), 3]""",
+    r"""[('Rated 4.0', '\U0001f600')]""",
+    "[('Rated 4.0', 'cut",
+]
+
+
+def test_usual_lists_read_like_any_other(spark):
+    assert [usual_reviews(text) is not None for text in LISTS] == [True, True, True, False, False, False]
+    df = spark.createDataFrame([(text,) for text in LISTS], "t string")
+    rows = df.select(R.list_reviews("t").alias("quick"), F.transform(R.list_items("t"), R.review_of_item).alias("slow")).collect()
+    assert [r.quick for r in rows] == [r.slow for r in rows]
+
+
+def test_scoring_shuffles_nothing(spark):
+    lexicon = spark.createDataFrame([("good", 2.0)], "token string, valence double")
+    texts = spark.range(3).select("id", F.lit("not GOOD at all").alias("text"))
+    plan = score_texts(texts, lexicon, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan and "Generate" not in plan
