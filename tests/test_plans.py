@@ -27,3 +27,9 @@ def test_silver_scan_prunes_review_text(spark, sf001):
 def test_best_row_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(silver.silver_restaurants(market.bronze(spark, sf001)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_filters_do_not_decode_reviews_again(spark, sf001):
+    plan = _plan(S.clean_reviews(S.explode_reviews(S.list_texts(market.bronze(spark, sf001)))))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and all("from_json" not in line for line in filters)
